@@ -116,29 +116,27 @@ def column_positions(header: Column) -> list[tuple[str, Column]]:
     return out
 
 
-def with_data_rows(df, grid: str, header_pos: str, out: str):
-    """Add ``out``: rows below the header as ``struct(pos, name, four measures)``.
-
-    Rows whose name is NULL, empty or 'nan' in any case are dropped.
-    Intermediate columns are added step by step and dropped at the end.
+def data_rows(df, grid: str, header_pos: str, keep: list[str]):
+    """One row per table row below the header: ``keep`` columns, ``pos`` and the name and four measures.
+
+    The grid is exploded with ``posexplode`` so each table row becomes a row
+    of its own, carrying only the header row as a plain column. Cells are
+    then picked by the header's positions per row, which keeps the work
+    linear in the size of a file. Rows whose name is NULL, empty or 'nan' in
+    any case are dropped.
     """
     g, h = F.col(grid), F.col(header_pos)
-    df = df.withColumn("_header", F.get(g, h - 1))
-    df = df.withColumn("_name_col", F.array_position(F.transform(F.col("_header"),
-                                                                 lambda c: F.lower(c) == HEADER_ANCHOR), True))
+    rows = df.select(*keep, h.alias("_hdr"), F.get(g, h - 1).alias("_header"),
+                     F.posexplode(g).alias("_i", "_cells"))
+    rows = rows.filter(F.col("_i") >= F.col("_hdr"))
+    rows = rows.withColumn("_name_col", F.array_position(F.transform(F.col("_header"),
+                                                                     lambda c: F.lower(c) == HEADER_ANCHOR), True))
     for name, expr in column_positions(F.col("_header")):
-        df = df.withColumn(name, expr)
-    body = F.when(F.size(g) > h, F.slice(g, h + 1, F.greatest(F.size(g) - h, F.lit(1))))
-    df = df.withColumn("_body", body)
-
-    def record(row, i):
-        fields = [(F.col(header_pos) + i + 1).alias("pos"), F.get(row, F.col("_name_col") - 1).alias("name")]
-        for field, _ in COLUMN_KEYWORDS:
-            pos = F.col(f"_pos_{field}")
-            fields.append(F.when(pos > 0, to_measure(F.get(row, pos - 1))).alias(field))
-        return F.struct(*fields)
-
-    records = F.transform(F.col("_body"), record)
-    kept = F.filter(records, lambda r: r["name"].isNotNull() & (r["name"] != "") & (F.lower(r["name"]) != "nan"))
-    df = df.withColumn(out, kept)
-    return df.drop("_header", "_name_col", "_body", *[f"_pos_{f}" for f, _ in COLUMN_KEYWORDS])
+        rows = rows.withColumn(name, expr)
+    name = F.get(F.col("_cells"), F.col("_name_col") - 1)
+    measures = []
+    for field, _ in COLUMN_KEYWORDS:
+        pos = F.col(f"_pos_{field}")
+        measures.append(F.when(pos > 0, to_measure(F.get(F.col("_cells"), pos - 1))).alias(field))
+    out = rows.select(*keep, (F.col("_i") + 1).alias("pos"), name.alias("name"), *measures)
+    return out.filter(F.col("name").isNotNull() & (F.col("name") != "") & (F.lower(F.col("name")) != "nan"))

@@ -32,9 +32,9 @@ def system_of(path: Column) -> Column:
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per landed file row with its date, quarantine reason and parsed data rows.
 
-    ``rows`` is ``array<struct<pos, name, energy_met_mu, energy_shortage_mu,
-    peak_met_mw, peak_shortage_mw>>`` in table order; it is NULL for a
-    quarantined file. ``reason`` names the first failed check.
+    ``grid`` is the first table as ``array<array<string>>`` and ``header``
+    the 1-based position of its header row. ``reason`` names the first
+    failed check; it is NULL for a file that parses.
     """
     name = html.file_name(F.col("path"))
     text = html.utf8_text(F.col("content"))
@@ -50,11 +50,8 @@ def parse_files(files: DataFrame) -> DataFrame:
               .when(html.has_nested_table(F.col("_table")), "nested table")
               .when(html.has_merged_cells(F.col("_table")), "merged cells (colspan/rowspan)")
               .when(F.coalesce(F.col("_hdr"), F.lit(0)) == 0, "no header row with a 'state' cell"))
-    staged = staged.withColumn("reason", reason)
-    staged = html.with_data_rows(staged, "_grid", "_hdr", "_rows")
-    return (staged.withColumn("rows", F.when(F.col("reason").isNull(), F.col("_rows")))
-            .select("path", "modificationTime", system_of(F.col("path")).alias("system"), "report_date", "reason",
-                    "rows"))
+    return staged.select("path", "modificationTime", system_of(F.col("path")).alias("system"), "report_date",
+                         reason.alias("reason"), F.col("_grid").alias("grid"), F.col("_hdr").alias("header"))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -62,9 +59,10 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).groupBy("path").agg(F.min("reason").alias("reason"))
 
 
-def _exploded(parsed: DataFrame) -> DataFrame:
-    rows = (parsed.filter(F.col("reason").isNull())
-            .select("path", "modificationTime", "system", "report_date", F.inline("rows")))
+def data_rows(parsed: DataFrame) -> DataFrame:
+    """Data rows of every parsed file: file columns, ``pos``, ``name``, the measures and peak demand."""
+    ok = parsed.filter(F.col("reason").isNull())
+    rows = html.data_rows(ok, "grid", "header", ["path", "modificationTime", "system", "report_date"])
     return rows.withColumn("peak_demand_mw", peak_demand(F.col("peak_met_mw"), F.col("peak_shortage_mw")))
 
 
@@ -82,14 +80,14 @@ def _last_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def state_rows(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
     """Tidy state-day staging rows from the parsed reports (report aliases applied)."""
-    rows = _exploded(parsed).filter(~is_rollup_label(F.col("name"))).withColumnRenamed("name", "state")
+    rows = data_rows(parsed).filter(~is_rollup_label(F.col("name"))).withColumnRenamed("name", "state")
     rows = apply_aliases(rows, "state", aliases, "report")
     return _last_per_key(rows, ["report_date", "state"])
 
 
 def rollup_rows(parsed: DataFrame) -> DataFrame:
     """Region and national roll-up rows, keyed by date, system and the label as spelt."""
-    rows = _exploded(parsed).filter(is_rollup_label(F.col("name"))).withColumnRenamed("name", "region")
+    rows = data_rows(parsed).filter(is_rollup_label(F.col("name"))).withColumnRenamed("name", "region")
     return _last_per_key(rows, ["report_date", "system", "region"])
 
 
@@ -97,16 +95,21 @@ def reconciliation(parsed: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Files whose state rows miss the first national total by more than ``tolerance``.
 
     The state sum and the total are taken within each file row, before any
-    de-duplication across files, in exact decimal arithmetic.
+    de-duplication across files, in exact decimal arithmetic. A file listed
+    twice is one file: its rows are taken once per (path, position). Both
+    groupings combine map-side, so little more than one row per table row
+    and then one partial row per file and task crosses a shuffle.
     """
+    rows = data_rows(parsed).dropDuplicates(["path", "pos"])
     zero = F.lit(0).cast("decimal(28,3)")
-    states = F.filter(F.col("rows"), lambda r: ~is_rollup_label(r["name"]))
-    state_sum = F.aggregate(states, zero, lambda acc, r: (acc + F.coalesce(r["energy_met_mu"], zero))
-                            .cast("decimal(28,3)"))
-    total = F.get(F.filter(F.col("rows"), lambda r: is_national_label(r["name"])), 0)["energy_met_mu"]
-    per_file = (parsed.filter(F.col("reason").isNull())
-                .select("path", "report_date", F.size(states).alias("_n"), state_sum.alias("state_sum"),
-                        total.alias("national_total")))
+    is_state = ~is_rollup_label(F.col("name"))
+    national = F.when(is_national_label(F.col("name")), F.struct("pos", "energy_met_mu"))
+    per_file = (rows.groupBy("path", "report_date")
+                .agg(F.count_if(is_state).alias("_n"),
+                     F.sum(F.when(is_state, F.coalesce(F.col("energy_met_mu"), zero))).cast("decimal(28,3)")
+                     .alias("state_sum"),
+                     F.min(national).alias("_total")))
+    per_file = per_file.withColumn("national_total", F.col("_total.energy_met_mu"))
     tol = F.lit(str(tolerance)).cast("decimal(10,6)")
     flagged = per_file.filter((F.col("_n") > 0) & (F.col("national_total") > 0)
                               & (F.abs(F.col("state_sum") - F.col("national_total")) > tol * F.col("national_total")))
@@ -114,8 +117,7 @@ def reconciliation(parsed: DataFrame, tolerance: float = 0.05) -> DataFrame:
         / F.col("national_total").cast("double")
     return (flagged.select("path", "report_date", F.col("state_sum").cast("double").alias("state_sum"),
                            F.col("national_total").cast("double").alias("national_total"),
-                           deviation.alias("deviation_pct"))
-            .dropDuplicates(["path"]))
+                           deviation.alias("deviation_pct")))
 
 
 def parse_counts(parsed: DataFrame) -> DataFrame:
@@ -174,5 +176,5 @@ def log_batch(parsed: DataFrame, recon: DataFrame) -> None:
                     row["state_sum"], row["deviation_pct"], row["national_total"], row["path"])
 
 
-__all__ = ["parse_files", "quarantine", "state_rows", "rollup_rows", "reconciliation", "parse_counts",
+__all__ = ["parse_files", "data_rows", "quarantine", "state_rows", "rollup_rows", "reconciliation", "parse_counts",
            "landing_status", "landing_counts", "read_landing_tree", "log_batch"]
