@@ -9,3 +9,15 @@ values (counts, touched partitions) ever reach the Spark driver.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Pandas UDFs and applyInPandas functions of this package are shipped to
+    # the Python workers with their code, so executors need not have the
+    # package installed.
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

@@ -13,7 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerpanel.operators import analytics, history, measures, quality, reports, staging, warehouse, weather
+from powerpanel.operators import (analytics, fiscal, history, measures, quality, regression, reports, runs, series,
+                                  staging, warehouse, weather)
 from powerpanel.plans.panel import Panel
 from powerpanel.session import new_run_folder
 
@@ -254,3 +255,121 @@ def weather_load(spark: SparkSession, folder: str) -> DataFrame:
 def weather_demand_join(spark: SparkSession, folder: str) -> DataFrame:
     p = Panel(spark, folder)
     return weather.weather_demand_join(p.fact, p.weather_fact, p.dim_state)
+
+
+def cooling_regression(spark: SparkSession, folder: str) -> DataFrame:
+    p = Panel(spark, folder)
+    return regression.cooling_regression(weather.weather_demand_join(p.fact, p.weather_fact, p.dim_state))
+
+
+# --- daily series ----------------------------------------------------------
+
+def _national_series(p: Panel) -> DataFrame:
+    return series.national_regional_series(p.fact, p.dim_state)
+
+
+def _filled(p: Panel) -> DataFrame:
+    return series.interpolate_gaps(_national_series(p))
+
+
+def _split(p: Panel) -> DataFrame:
+    return series.holdout_split(_filled(p).drop("filled"))
+
+
+def daily_series(spark: SparkSession, folder: str) -> DataFrame:
+    return _national_series(Panel(spark, folder))
+
+
+def interpolate_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return _filled(Panel(spark, folder))
+
+
+def stl_decompose(spark: SparkSession, folder: str) -> DataFrame:
+    return series.stl_decompose(_filled(Panel(spark, folder)))
+
+
+def trend_slope(spark: SparkSession, folder: str) -> DataFrame:
+    return series.trend_slope(series.stl_decompose(_filled(Panel(spark, folder))))
+
+
+def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return series.weekday_profile(series.stl_decompose(_filled(Panel(spark, folder))))
+
+
+def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    return _split(Panel(spark, folder))
+
+
+def sarima_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return series.sarima_forecast(_split(Panel(spark, folder)))
+
+
+def forecast_mape(spark: SparkSession, folder: str) -> DataFrame:
+    split = _split(Panel(spark, folder))
+    return series.forecast_mape(split, series.sarima_forecast(split))
+
+
+def worst_day_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    p = Panel(spark, folder)
+    split = _split(p)
+    return series.worst_day_drilldown(split, series.sarima_forecast(split), p.fact, p.dim_state)
+
+
+def state_trend_slopes(spark: SparkSession, folder: str) -> DataFrame:
+    p = Panel(spark, folder)
+    filled = series.interpolate_gaps(series.state_series(p.fact, p.dim_state))
+    return series.trend_slope(series.stl_decompose(filled))
+
+
+def state_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    p = Panel(spark, folder)
+    split = series.holdout_split(series.interpolate_gaps(series.state_series(p.fact, p.dim_state)).drop("filled"))
+    return series.forecast_mape(split, series.sarima_forecast(split))
+
+
+# --- fiscal-year peak ratios -----------------------------------------------
+
+def _ratios(p: Panel) -> DataFrame:
+    return fiscal.fy_peak_ratio(p.fact, p.dim_state, p.dim_date)
+
+
+def _diffs(p: Panel) -> DataFrame:
+    return fiscal.paired_fy_diffs(_ratios(p))
+
+
+def fy_peak_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return _ratios(Panel(spark, folder)).drop("region_code")
+
+
+def paired_fy_diffs(spark: SparkSession, folder: str) -> DataFrame:
+    return _diffs(Panel(spark, folder)).drop("region_code")
+
+
+def qq_points(spark: SparkSession, folder: str) -> DataFrame:
+    return fiscal.qq_points(_diffs(Panel(spark, folder)))
+
+
+def shapiro_normality(spark: SparkSession, folder: str) -> DataFrame:
+    return fiscal.shapiro_normality(_diffs(Panel(spark, folder)))
+
+
+def paired_t_test(spark: SparkSession, folder: str) -> DataFrame:
+    return fiscal.paired_t_test(_diffs(Panel(spark, folder)))
+
+
+def wilcoxon_test(spark: SparkSession, folder: str) -> DataFrame:
+    return fiscal.wilcoxon_test(_diffs(Panel(spark, folder)))
+
+
+def paired_test_decision(spark: SparkSession, folder: str) -> DataFrame:
+    return fiscal.paired_test_decision(_diffs(Panel(spark, folder)))
+
+
+def fy_ratio_shift_test(spark: SparkSession, folder: str) -> DataFrame:
+    return fiscal.fy_ratio_shift_test(_diffs(Panel(spark, folder)))
+
+
+# --- run log ---------------------------------------------------------------
+
+def zero_load_streak(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.zero_load_streak(Panel(spark, folder).table("feed_runs"))
