@@ -375,15 +375,27 @@ def stl(y, period: int = 7, seasonal: int = 7, trend: int = 15, low_pass: int =
 
 # --- weekly seasonal ARIMA(1,1,1)(1,0,1,7) ------------------------------------
 
-def _sarima_residuals(z: list[float], phi: float, sphi: float, theta: float, stheta: float, s: int) -> list[float]:
-    e = [0.0] * len(z)
-    for t in range(len(z)):
-        ar = phi * (z[t - 1] if t >= 1 else 0.0) + sphi * (z[t - s] if t >= s else 0.0) \
-            - phi * sphi * (z[t - s - 1] if t >= s + 1 else 0.0)
-        ma = theta * (e[t - 1] if t >= 1 else 0.0) + stheta * (e[t - s] if t >= s else 0.0) \
-            + theta * stheta * (e[t - s - 1] if t >= s + 1 else 0.0)
-        e[t] = z[t] - ar - ma
-    return e
+def _convolve(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """First ``n`` terms of the convolution of ``a`` and ``b`` (by FFT)."""
+    size = 1 << (2 * n - 1).bit_length()
+    return np.fft.irfft(np.fft.rfft(a, size) * np.fft.rfft(b, size), size)[:n]
+
+
+def _sarima_residuals(z: np.ndarray, phi: float, sphi: float, theta: float, stheta: float, s: int) -> np.ndarray:
+    """Conditional residuals of (1 - phi B)(1 - sphi B^s) z = (1 + theta B)(1 + stheta B^s) e, zero start.
+
+    The AR side is a vector expression. The MA side is inverted exactly:
+    1 / ((1 + theta B)(1 + stheta B^s)) is the product of two geometric
+    series, applied by one convolution instead of a step-by-step recursion.
+    """
+    n = len(z)
+    zp = np.concatenate([np.zeros(s + 1), z])
+    u = z - (phi * zp[s:s + n] + sphi * zp[1:1 + n] - phi * sphi * zp[0:n])
+    k = np.arange(n)
+    h1 = (-theta) ** k
+    h2 = np.zeros(n)
+    h2[::s] = (-stheta) ** np.arange(len(h2[::s]))
+    return _convolve(u, _convolve(h1, h2, n), n)
 
 
 def _nelder_mead(f, x0: np.ndarray, steps: int = 400, tol: float = 1e-10) -> np.ndarray:
@@ -427,7 +439,7 @@ def sarima_forecast(y, horizon: int, s: int = 7) -> np.ndarray:
     y = np.asarray(y, dtype=float)
     if len(y) < 2:
         return np.full(horizon, y[-1] if len(y) else np.nan)
-    z = np.diff(y).tolist()
+    z = np.diff(y)
     burn = min(len(z), s + 1)
 
     def objective(raw):
@@ -437,7 +449,7 @@ def sarima_forecast(y, horizon: int, s: int = 7) -> np.ndarray:
     params = np.tanh(_nelder_mead(objective, np.zeros(4)))
     phi, sphi, theta, stheta = params
     e = _sarima_residuals(z, phi, sphi, theta, stheta, s)
-    zz, ee = list(z), list(e)
+    zz, ee = z.tolist(), e.tolist()
     for _ in range(horizon):
         t = len(zz)
         ar = phi * (zz[t - 1] if t >= 1 else 0.0) + sphi * (zz[t - s] if t >= s else 0.0) \
