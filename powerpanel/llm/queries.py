@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerpanel.llm import packing
+from powerpanel.llm import bpe, packing, token_files
+from powerpanel.session import new_run_folder
 from powerpanel.sources.tables import read_table
 
 
@@ -21,3 +22,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "source")
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded and decoded again, with digests of the ids and of the decoded text."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), tokenizer), tokenizer)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token-id files and read back, with a checksum of each document's ids."""
+    path = new_run_folder(spark, "token-files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"), 1)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
