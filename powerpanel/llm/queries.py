@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerpanel.llm import bpe, packing, token_files
+from powerpanel.llm import bpe, license_scan, packing, secret_scan, token_files
 from powerpanel.session import new_run_folder
 from powerpanel.sources.tables import read_table
 
@@ -39,3 +39,24 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"), 1)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of all documents: counts and a digest of the fixed patterns' spans, and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.scan(docs, secret_scan.train(secret_scan.labelled_samples(docs)))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select("doc_id", *map(count, secret_scan.PATTERNS), F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices of all documents, one row for each document and license."""
+    return license_scan.scan(read_table(spark, folder, "documents"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from powerpanel.session import new_run_folder
 
@@ -16,3 +17,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with further columns that are worked out once for each row.
+
+    Spark copies a column's expression to where the column is used, also into
+    functions that run for each element of an array. It doesn't look behind a
+    generator, so these stay values.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))))
