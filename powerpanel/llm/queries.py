@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerpanel.llm import bpe, license_scan, packing, secret_scan, token_files
+from powerpanel.llm import bpe, language_id, license_scan, packing, secret_scan, token_files
 from powerpanel.session import new_run_folder
 from powerpanel.sources.tables import read_table
 
@@ -60,3 +60,16 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices of all documents, one row for each document and license."""
     return license_scan.scan(read_table(spark, folder, "documents"))
+
+
+def held_out_fold() -> Column:
+    """True for a fixed quarter of the documents, which language models don't learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all documents by their whole text, learned from the documents outside the held-out fold."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(held_out_fold(), F.lit(False))
+    model = language_id.train(docs.filter(~held_out))
+    return language_id.predict(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
