@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerpanel.llm import bpe, language_id, license_scan, packing, secret_scan, token_files
+from powerpanel.llm import bpe, jaccard_join, language_id, license_scan, packing, secret_scan, token_files
 from powerpanel.session import new_run_folder
 from powerpanel.sources.tables import read_table
 
@@ -73,3 +73,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(held_out_fold(), F.lit(False))
     model = language_id.train(docs.filter(~held_out))
     return language_id.predict(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with the component of those that share 90 % of their three-word shingles."""
+    return jaccard_join.similar(read_table(spark, folder, "documents"), words=3, percent=90)
