@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerpanel.llm import bpe, jaccard_join, language_id, license_scan, packing, secret_scan, token_files
+from powerpanel.llm import bpe, embedding_dedup, jaccard_join, language_id, license_scan, nearest, packing, secret_scan, token_files
 from powerpanel.session import new_run_folder
 from powerpanel.sources.tables import read_table
 
@@ -78,3 +78,14 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with the component of those that share 90 % of their three-word shingles."""
     return jaccard_join.similar(read_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings with their links and component at a cosine of 0.9."""
+    return embedding_dedup.link(read_table(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest.search(vectors, vectors.filter("vec_id % 20 = 0"))
