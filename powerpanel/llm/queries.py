@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerpanel.llm import bpe, embedding_dedup, jaccard_join, language_id, license_scan, nearest, packing, secret_scan, token_files
+from powerpanel.llm import (bpe, embedding_dedup, jaccard_join, language_id, license_scan, nearest, packing, secret_scan,
+                            suffix_dedup, token_files)
 from powerpanel.session import new_run_folder
 from powerpanel.sources.tables import read_table
 
@@ -89,3 +90,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest of all embeddings for every twentieth one."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest.search(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the 200-byte strings that occur more than once, as counts and a digest of the rest."""
+    cleaned = suffix_dedup.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
