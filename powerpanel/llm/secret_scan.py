@@ -53,9 +53,9 @@ def with_matches(df: DataFrame, name: str, pattern: str) -> DataFrame:
 
     The texts between the matches give the distances; documents without a match stay cheap.
     """
-    found, between = f"_{name}_found", f"_{name}_between"
-    df = computed(df, **{found: F.regexp_extract_all("text", F.lit(pattern), F.lit(0))})
-    df = computed(df, **{between: F.when(F.size(found) > 0, F.transform(F.split("text", pattern, -1), F.length))})
+    found, between = f"{name}_found", f"{name}_between"
+    df = computed(df, **{found: F.regexp_extract_all("_text", F.lit(pattern), F.lit(0))})
+    df = computed(df, **{between: F.when(F.size(found) > 0, F.transform(F.split("_text", pattern, -1), F.length))})
     # A start is the lengths of all earlier matches and of the texts up to this one.
     starts = F.zip_with(running_sums(F.zip_with(F.slice(between, 1, F.size(found)), found,
                                                 lambda gap, m: gap.cast("long") + F.length(m))),
@@ -74,7 +74,7 @@ def span(match: Column, kind: str) -> Column:
 def pattern_spans(kind: str) -> Column:
     """The spans of a kind's matches whose group is long enough."""
     pattern, least = PATTERNS[kind]
-    return F.transform(F.filter(kind, lambda m: F.length(F.regexp_extract(m["text"], pattern, 1)) >= least),
+    return F.transform(F.filter(f"_{kind}", lambda m: F.length(F.regexp_extract(m["text"], pattern, 1)) >= least),
                        lambda m: span(m, kind))
 
 
@@ -128,15 +128,15 @@ def scan(docs: DataFrame, weights: list[float], least_length: int = 20, least_ra
     spans. Rows keep their columns, but for an own column named spans.
     """
     kept = [c for c in docs.columns if c != "spans"]
-    df = docs.select(F.struct(*kept).alias("_row"), F.coalesce("text", F.lit("")).alias("text"))
+    df = docs.select(*kept, F.coalesce("text", F.lit("")).alias("_text"))
     for kind in PATTERNS:
-        df = with_matches(df, kind, long_enough(kind))
-    df = computed(df, base=F.concat(*map(pattern_spans, PATTERNS)))
-    df = with_matches(df, "words", f"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{least_length},}}")
-    likely = F.filter("words", lambda m: log_ratio(m["text"], weights) >= least_ratio)
+        df = with_matches(df, f"_{kind}", long_enough(kind))
+    df = computed(df, _base=F.concat(*map(pattern_spans, PATTERNS)))
+    df = with_matches(df, "_words", f"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{least_length},}}")
+    likely = F.filter("_words", lambda m: log_ratio(m["text"], weights) >= least_ratio)
     free = F.filter(F.transform(likely, lambda m: span(m, RANDOM)), lambda s: ~F.exists(
-        "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return computed(df, spans=F.array_sort(F.concat("base", free))).select("_row.*", "spans")
+        "_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    return computed(df, spans=F.array_sort(F.concat("_base", free))).select(*kept, "spans")
 
 
 def labelled_samples(docs: DataFrame, documents: int = 20_000) -> DataFrame:
