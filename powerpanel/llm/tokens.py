@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from functools import lru_cache
 
-CACHED_PIECES = 600_000  # about 120 MB in each Python worker
+CACHED_PIECES = 500_000  # about 100 MB; a Python worker keeps at most twice as many
 CACHED_LENGTH = 48
 SPACE_RUNS = re.compile(" *[^ ]+| +")
+PUNCTUATION = string.punctuation.replace("'", "")  # an apostrophe may begin a token such as 's
 
 
 def read_tokenizer(path: str) -> str:
@@ -42,23 +44,36 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _look_up(self, wanted: set[str]) -> None:
+        """Have the ids of all ``wanted`` pieces in the cache. What wasn't used for long is forgotten."""
+        if len(self.cache) > CACHED_PIECES:
+            self.older, self.cache = self.cache, {}
+        fresh = wanted - self.cache.keys()
+        self.cache.update((piece, self.older[piece]) for piece in fresh & self.older.keys())
+        fresh = list(fresh - self.cache.keys())
+        self.cache.update(zip(fresh, self._ids([" " + piece for piece in fresh])))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [pieces(text) for text in texts]
         heads = self._ids([words[0] for words in cut])
-        if len(self.cache) > CACHED_PIECES:
-            self.cache.clear()
-        fresh = list(set().union(*(words[1:] for words in cut)) - self.cache.keys())
-        self.cache.update(zip(fresh, self._ids([" " + piece for piece in fresh])))
-        known = self.cache.__getitem__
-        ids = [head + b"".join(map(known, words[1:])) for head, words in zip(heads, cut)]
-        for piece in fresh:
-            if len(piece) > CACHED_LENGTH:
-                del self.cache[piece]
+        every = set().union(*(words[1:] for words in cut))
+        # A word and the punctuation after it never share a token, so words are remembered without it.
+        stems = {piece: stem for piece in every - self.cache.keys()
+                 if (stem := piece.rstrip(PUNCTUATION)) != piece and stem[-1:].isalnum() and "<" not in piece}
+        tails = list({piece[len(stem):] for piece, stem in stems.items()})
+        tail_ids = dict(zip(tails, self._ids(tails)))
+        self._look_up((every - stems.keys()) | set(stems.values()))
+        known = self.cache
+        known.update((piece, known[stem] + tail_ids[piece[len(stem):]]) for piece, stem in stems.items())
+        ids = [head + b"".join(map(known.__getitem__, words[1:])) for head, words in zip(heads, cut)]
+        for piece in stems.keys() | {piece for piece in every if len(piece) > CACHED_LENGTH}:
+            known.pop(piece, None)
         return ids
 
 
