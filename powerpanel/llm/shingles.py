@@ -34,7 +34,7 @@ class Shingler:
         known = self.known
         if len(known) > CACHED_WORDS:
             known.clear()
-        for word in set(words) - known.keys():
+        for word in {word for word in words if word not in known}:
             known[word] = xxhash.xxh3_64_intdigest(word)
         hashes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
         length = min(self.words, len(words))

@@ -27,6 +27,8 @@ from powerpanel.llm.storage import saved
 GRAM = 32  # bytes of the substrings that are hashed; must not exceed the wanted length
 SECTION_STARTS = 4096
 TASK_BYTES = 200_000
+BASE = 0x9E3779B97F4A7C15
+BYTE_VALUES = scrambled(np.arange(1, 257, dtype=np.uint64))
 CROWD = 2000  # differing sections of one group, beyond which their strings are spread over the cluster
 
 
@@ -46,19 +48,33 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - width + k], values[width - k:])
 
 
-def sections(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The group, first string and number of strings of each section, and whether it may repeat itself."""
+def powers(factor: int, count: int) -> np.ndarray:
+    """1, factor, factor**2, ... as unsigned 64-bit numbers."""
+    steps = np.full(count, factor, dtype=np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+def sections(data: bytes, length: int) -> dict[str, np.ndarray]:
+    """A document's sections: group, content (a digest), start, n and inner, whether one may repeat itself."""
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
-    hashes = gram_hashes(np.frombuffer(data, np.uint8))
-    least = sliding_min(hashes, length - GRAM + 1)
+        return {name: np.zeros(0, np.int64) for name in ("group", "content", "start", "n")} | {"inner": np.zeros(0, bool)}
+    values = np.frombuffer(data, np.uint8)
+    hashes, width = gram_hashes(values), length - GRAM + 1
+    least = sliding_min(hashes, width)
     change = np.flatnonzero(least[1:] != least[:-1]) + 1
-    starts = np.unique(np.concatenate([[0], change, np.arange(0, len(least), SECTION_STARTS)]))
-    n = np.diff(np.append(starts, len(least)))
-    # Only a section that holds its smallest hash twice can hold a string twice.
-    inner = [np.count_nonzero(hashes[s:e] == h) > 1 for s, e, h in
-             zip(starts.tolist(), (starts + n + length - GRAM).tolist(), least[starts])]
-    return least[starts].view(np.int64), starts, n, np.array(inner)
+    start = np.unique(np.concatenate([[0], change, np.arange(0, len(least), SECTION_STARTS)]))
+    n = np.diff(np.append(start, len(least)))
+    # Only a section that holds its smallest hash twice can hold a string twice. Such hashes are the largest minimum around.
+    edge = np.zeros(width - 1, np.uint64)
+    around = ~sliding_min(~np.concatenate([edge, least, edge]), width)
+    smallest, times = np.unique(hashes[hashes == around], return_counts=True)
+    inner = np.isin(least[start], smallest[times > 1])
+    # Digests are differences of a running sum of bytes times powers, shifted back to the section's start.
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_VALUES[values] * powers(BASE, len(values)), dtype=np.uint64)])
+    content = (sums[start + n + length - 1] - sums[start]) * powers(pow(BASE, -1, 1 << 64), len(values))[start]
+    return {"group": least[start].view(np.int64), "content": scrambled(content + n.astype(np.uint64)).view(np.int64),
+            "start": start, "n": n, "inner": inner}
 
 
 def sectioned(docs: DataFrame, length: int) -> DataFrame:
@@ -67,27 +83,22 @@ def sectioned(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                data = text.encode()
-                group, start, n, inner = sections(data, length)
-                content = np.array([xxhash.xxh3_64_intdigest(data[s:e]) for s, e in
-                                    zip(start.tolist(), (start + n + length - 1).tolist())], dtype=np.uint64)
-                yield pd.DataFrame({"group": group, "content": content.view(np.int64), "doc_id": doc_id, "start": start,
-                                    "n": n, "inner": inner})
+                yield pd.DataFrame(sections(text.encode(), length)).assign(doc_id=doc_id)
 
     return docs.mapInPandas(run, "group long, content long, doc_id long, start long, n long, inner boolean")
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes of ``text`` sorted by their first ``depth`` symbols or more, by doubling what is compared."""
-    rank, k = np.unique(text, return_inverse=True)[1].astype(np.int64), 1
+    rank, k = text + 1, 1
     while True:
-        key = rank * (len(text) + 1)
-        key[:-k] += rank[k:] + 1
-        order = np.argsort(key, kind="stable")
+        key = rank * (int(rank.max()) + 1)
+        key[:-k] += rank[k:]
+        order = np.argsort(key)
         new = np.empty_like(rank)
-        new[order] = np.cumsum(np.concatenate([[0], np.diff(key[order]) > 0]))
+        new[order] = np.cumsum(np.concatenate([[1], np.diff(key[order]) > 0]))
         rank, k = new, 2 * k
-        if k >= depth or rank[order[-1]] == len(text) - 1:
+        if k >= depth or rank[order[-1]] == len(text):
             return order
 
 
@@ -105,12 +116,15 @@ def long_common_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np
     before[np.arange(1, n + 1), front] = 1
     np.cumsum(before, axis=0, out=before)
     first = (np.cumsum(before[-1]) - before[-1]).astype(np.int32)
+    into = first[front] + before[np.arange(n), front]  # where an interval of one suffix leads
     undivided = np.ones(n + 1, dtype=bool)
     undivided[[0, n]] = False
     low, high = np.array([0]), np.array([n])
     for _ in range(length):
-        a, b = before[low] + first, before[high] + first
-        low, high = a[b > a], b[b > a]
+        wide = high - low > 1
+        one = into[low[~wide]]
+        a, b = before[low[wide]] + first, before[high[wide]] + first
+        low, high = np.concatenate([a[b > a], one]), np.concatenate([b[b > a], one + 1])
         new = undivided[high]
         # The last interval has nothing after it, but leads on to others.
         new |= high == n

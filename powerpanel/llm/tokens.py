@@ -54,9 +54,9 @@ class PieceEncoder:
         """Have the ids of all ``wanted`` pieces in the cache. What wasn't used for long is forgotten."""
         if len(self.cache) > CACHED_PIECES:
             self.older, self.cache = self.cache, {}
-        fresh = wanted - self.cache.keys()
-        self.cache.update((piece, self.older[piece]) for piece in fresh & self.older.keys())
-        fresh = list(fresh - self.cache.keys())
+        fresh = [piece for piece in wanted if piece not in self.cache]
+        self.cache.update((piece, self.older[piece]) for piece in fresh if piece in self.older)
+        fresh = [piece for piece in fresh if piece not in self.cache]
         self.cache.update(zip(fresh, self._ids([" " + piece for piece in fresh])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -64,8 +64,8 @@ class PieceEncoder:
         heads = self._ids([words[0] for words in cut])
         every = set().union(*(words[1:] for words in cut))
         # A word and the punctuation after it never share a token, so words are remembered without it.
-        stems = {piece: stem for piece in every - self.cache.keys()
-                 if (stem := piece.rstrip(PUNCTUATION)) != piece and stem[-1:].isalnum() and "<" not in piece}
+        stems = {piece: stem for piece in every if piece not in self.cache
+                 and (stem := piece.rstrip(PUNCTUATION)) != piece and stem[-1:].isalnum() and "<" not in piece}
         tails = list({piece[len(stem):] for piece, stem in stems.items()})
         tail_ids = dict(zip(tails, self._ids(tails)))
         self._look_up((every - stems.keys()) | set(stems.values()))
