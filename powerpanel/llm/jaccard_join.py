@@ -2,9 +2,9 @@
 
 Documents with the same least shingle form a group; similar documents mostly
 do. A token-group matrix says which groups' unions hold which shingles, and a
-document visits a group only if both hold one of their rarest shingles. There
-the union bounds the document's overlap with any member, and only groups that
-can qualify are opened, that is, compared member by member.
+document looks at a group only if both hold one of their rarest shingles. A
+bitmap of the group's union then bounds the document's overlap with any member.
+Only groups that can qualify are opened, that is, compared member by member.
 
 Two sets of similarity t must share one of their (1 - t) n + 1 first shingles in
 any order that all sets keep to. Ordering by frequency makes these rare. The
@@ -29,6 +29,7 @@ from powerpanel.llm.storage import saved
 SLOTS, CHUNK = 1 << 18, 1 << 12
 BLOCK_ROWS = 2000
 MATRIX_CELLS = 30_000_000
+BITMAP_WORDS = 16  # of 64 bits
 
 
 def slot_counts(docs: DataFrame, words: int) -> np.ndarray:
@@ -64,11 +65,31 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 own = shingler.shingles(text)
                 first = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
                 rare = own[np.lexsort((own, counts[own % np.uint64(SLOTS)]))[:first]].view(np.int64)
-                out.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), int(own[:1].view(np.int64).sum()), rare))
+                bitmap = np.zeros(64 * BITMAP_WORDS, dtype=bool)
+                bitmap[own % np.uint64(len(bitmap))] = True
+                out.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), int(own[:1].view(np.int64).sum()), rare,
+                            np.packbits(bitmap).view(np.int64)))
             yield pd.concat([batch[["doc_id"]], pd.DataFrame(
-                out, columns=["n_shingles", "set_id", "group", "rare"], index=batch.index)], axis=1)
+                out, columns=["n_shingles", "set_id", "group", "rare", "bitmap"], index=batch.index)], axis=1)
 
-    return docs.mapInPandas(sign, "doc_id long, n_shingles long, set_id binary, group long, rare array<long>")
+    return docs.mapInPandas(sign, "doc_id long, n_shingles long, set_id binary, group long, rare array<long>, "
+                                  "bitmap array<long>")
+
+
+def can_qualify(visits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``visits`` (rep, group) whose group may have a member similar enough, by sizes and by its union's bitmap.
+
+    Each bit that only the visitor has stands for at least one shingle that no member has.
+    """
+    union = [F.bit_or(F.col("bitmap")[i]) for i in range(BITMAP_WORDS)]
+    groups = sets.groupBy("group").agg(F.array(*union).alias("union"), F.min("n_shingles").alias("low"),
+                                       F.max("n_shingles").alias("high"))
+    own = F.col("n_shingles")
+    missing = F.aggregate(F.zip_with("bitmap", "union", lambda a, b: F.bit_count(a.bitwiseAND(F.bitwise_not(b)))),
+                          F.lit(0), lambda total, n: total + n)
+    return visits.join(sets.select("rep", "n_shingles", "bitmap"), "rep").join(groups, "group").filter(
+        (100 * own >= percent * F.col("low")) & (100 * F.col("high") >= percent * own)
+        & (100 * (own - missing) >= percent * own)).select("rep", "group")
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -117,7 +138,8 @@ def similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     full = signed.filter("n_shingles > 0 and doc_id is not null")
     # Equal sets need no comparison: all hang below their smallest document.
     sets = full.groupBy("set_id").agg(F.min("doc_id").alias("rep"), F.any_value("group").alias("group"),
-                                      F.any_value("rare").alias("rare"))
+                                      F.any_value("rare").alias("rare"), F.any_value("bitmap").alias("bitmap"),
+                                      F.any_value("n_shingles").alias("n_shingles"))
     sets = saved(sets.drop("set_id"), "distinct-sets")
     copies = full.join(full.groupBy("set_id").agg(F.min("doc_id").alias("b")), "set_id").select(F.col("doc_id").alias("a"), "b")
 
@@ -125,6 +147,7 @@ def similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     matrix = tokens.select("token", F.col("group").alias("other")).distinct()
     visits = tokens.join(matrix, "token").filter("other != group").select("rep", F.col("other").alias("group")).distinct()
     crowded = sets.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1").select("group")
+    visits = can_qualify(visits, sets, percent)
     visits = saved(visits.union(sets.select("rep", "group").join(crowded, "group").select("rep", "group")), "group-visits")
     members = sets.select("rep", "group").join(visits.select("group").distinct(), "group", "left_semi")
 
