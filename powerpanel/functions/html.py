@@ -65,13 +65,13 @@ def utf8_text(content: Column) -> Column:
 def first_table(text: Column) -> Column:
     """Source of the first ``<table>`` up to its first closing tag (NULL without a table)."""
     start = F.regexp_instr(text, F.lit(_TABLE_OPEN))
-    body = F.when(start > 0, F.substr(text, start, F.lit(1 << 30)))
+    body = F.when(start > 0, F.substr(text, start))
     close = F.locate("</table", F.lower(body))
     return F.when(close > 0, F.substr(body, F.lit(1), close - 1)).otherwise(body)
 
 
 def has_nested_table(table: Column) -> Column:
-    return F.substr(table, F.lit(2), F.lit(1 << 30)).rlike(_TABLE_OPEN)
+    return F.substr(table, F.lit(2)).rlike(_TABLE_OPEN)
 
 
 def has_merged_cells(table: Column) -> Column:

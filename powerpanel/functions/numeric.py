@@ -11,10 +11,13 @@ def round_half_up(col: Column, digits: int) -> Column:
     return F.round(col, digits).cast("double")
 
 
-def as_double(col: Column) -> Column:
-    return col.cast("double")
+def ratio(numerator: Column, denominator: Column) -> Column:
+    """numerator / denominator as a double, NULL when the denominator is NULL or zero."""
+    return F.try_divide(numerator.cast("double"), F.when(denominator != 0, denominator.cast("double")))
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator, NULL when the denominator is NULL or zero."""
-    return F.try_divide(numerator, F.when(denominator != 0, denominator))
+def rounded_percent(part: Column, whole: Column, digits: int = 2) -> Column:
+    """100 * part / whole of decimals with up to 3 places, rounded once, half away from zero, by whole-number division."""
+    top, bottom = [(F.abs(c) * 1000).cast("decimal(30,0)") for c in (part, whole)]
+    steps = F.call_function("div", top * (200 * 10 ** digits) + bottom, bottom * 2)
+    return F.when(whole != 0, F.signum(part.cast("double")) * F.signum(whole.cast("double")) * steps / 10 ** digits)

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from powerpanel.functions.calendar import fiscal_label_start
-from powerpanel.functions.numeric import ratio, round_half_up
+from powerpanel.functions.numeric import ratio, round_half_up, rounded_percent
 from powerpanel.operators.quality import complete_days
-from powerpanel.session import broadcast_if_small
 
 HOTSPOT_PCT = 15
 SIGMA = 2
@@ -31,11 +30,11 @@ def _hundred():
 
 
 def _names(dim_state: DataFrame) -> DataFrame:
-    return broadcast_if_small(dim_state.select("state_id", "state_name", "region_code"))
+    return dim_state.select("state_id", "state_name", "region_code")
 
 
 def _calendar(dim_date: DataFrame, *cols: str) -> DataFrame:
-    return broadcast_if_small(dim_date.select(F.col("date_id").alias("report_date"), *cols))
+    return dim_date.select(F.col("date_id").alias("report_date"), *cols)
 
 
 def _with_state(fact: DataFrame, dim_state: DataFrame) -> DataFrame:
@@ -50,11 +49,11 @@ def national_trend(fact: DataFrame, min_reporting: int | None = None) -> DataFra
     """Monthly national energy against the value 12 month rows earlier, with growth in percent."""
     if min_reporting is not None:
         ok = complete_days(fact, min_reporting).filter("is_complete_day").select("report_date")
-        fact = fact.join(broadcast_if_small(ok), "report_date", "left_semi")
+        fact = fact.join(ok, "report_date", "left_semi")
     monthly = (fact.groupBy(F.trunc("report_date", "month").alias("month"))
                .agg(F.sum("energy_met_mu").alias("value")))
     prior = F.lag("value", 12).over(Window.orderBy("month"))
-    growth = round_half_up(ratio(_hundred() * (F.col("value") - F.col("prior")), F.col("prior")), 2)
+    growth = rounded_percent(F.col("value") - F.col("prior"), F.col("prior"))
     return (monthly.withColumn("prior", prior)
             .select("month", _dbl(F.col("value")).alias("national_energy_met_mu"),
                     _dbl(F.col("prior")).alias("prior_year_mu"), growth.alias("yoy_growth_pct"))
@@ -73,7 +72,7 @@ def state_ranking(fact: DataFrame, dim_state: DataFrame, top: int = 10) -> DataF
     order = [F.col("total").desc_nulls_first(), F.col("state_name").asc()]
     best = _with_state(totals, dim_state).orderBy(*order).limit(top)
     ranked = best.withColumn("rank", F.rank().over(Window.orderBy(F.col("total").desc_nulls_first())))
-    share = round_half_up(ratio(_hundred() * F.col("total"), F.col("_grand")), 2)
+    share = rounded_percent(F.col("total"), F.col("_grand"))
     return (ranked.withColumn("_one", F.lit(1)).join(grand.withColumn("_one", F.lit(1)), "_one")
             .select(F.col("rank").cast("int"), "state_name", _dbl(F.col("total")).alias("total_energy_met_mu"),
                     share.alias("pct_share_national"))

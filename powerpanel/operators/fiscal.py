@@ -16,7 +16,6 @@ from pyspark.sql.types import DoubleType
 
 from powerpanel.functions import stats
 from powerpanel.functions.calendar import fiscal_label_start
-from powerpanel.session import broadcast_if_small
 
 MIN_DAYS = 350
 ALPHA = 0.05
@@ -29,7 +28,7 @@ STUDY_SCHEMA = ("group_key string, n bigint, w double, sw_p double, normal boole
 
 def fy_peak_ratio(fact: DataFrame, dim_state: DataFrame, dim_date: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """Per state and fiscal year with at least ``min_days`` fact rows: highest peak over average megawatts."""
-    calendar = broadcast_if_small(dim_date.select(F.col("date_id").alias("report_date"), "fin_year"))
+    calendar = dim_date.select(F.col("date_id").alias("report_date"), "fin_year")
     per = (fact.join(calendar, "report_date")
            .groupBy("state_id", "fin_year")
            .agg(F.count("*").alias("days_reported"), F.max("peak_demand_mw").alias("_peak"),
@@ -37,7 +36,7 @@ def fy_peak_ratio(fact: DataFrame, dim_state: DataFrame, dim_date: DataFrame, mi
     avg_mw = F.col("_mean").cast("double") * MU_TO_MW
     ratio = F.when(F.col("_peak").isNotNull() & F.col("_mean").isNotNull() & (F.col("_mean") != 0),
                    F.col("_peak").cast("double") / avg_mw)
-    names = broadcast_if_small(dim_state.select("state_id", "state_name", "region_code"))
+    names = dim_state.select("state_id", "state_name", "region_code")
     return (per.filter(F.col("days_reported") >= min_days).join(names, "state_id")
             .select("state_name", "fin_year", F.col("days_reported").cast("bigint"), ratio.alias("peak_to_avg_ratio"),
                     "region_code"))

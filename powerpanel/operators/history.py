@@ -3,7 +3,7 @@
 Each input row is one CSV line with every cell as text (``schemas.HISTORY_ROWS``).
 Parsing is a narrow projection; the only shuffle is the final one-row-per-key
 aggregation, which combines map-side so a re-sent hot state does not pile up
-in one task.
+in one task. Copies of a line are equal, so they need no step of their own.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from powerpanel.functions.text import peak_demand, strip_edges, to_measure
 from powerpanel.operators.names import apply_aliases
 from powerpanel.schemas import MEASURES
-from powerpanel.session import broadcast_if_small
 
 STRICT_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
@@ -25,9 +24,8 @@ def parse_date_strict(text):
 
 
 def parse_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Every distinct line, typed: date (NULL when unparsable), normalized state and the four measures."""
-    distinct_lines = lines.dropDuplicates(["source_file", "line_no"])
-    typed = distinct_lines.select(
+    """Every line, typed: date (NULL when unparsable), normalized state and the four measures."""
+    typed = lines.select(
         "source_file", "line_no",
         parse_date_strict(F.col("date_str")).alias("report_date"),
         strip_edges(F.col("state")).alias("state"),
@@ -40,7 +38,7 @@ def parse_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def _nonstate_names(nonstate: DataFrame) -> DataFrame:
-    return broadcast_if_small(nonstate.select(F.col("entity_name").alias("state")).distinct())
+    return nonstate.select(F.col("entity_name").alias("state")).distinct()
 
 
 def last_line_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -65,7 +63,8 @@ def history_excluded(lines: DataFrame, aliases: DataFrame, nonstate: DataFrame)
     """Lines of non-state entities, once per (file, line), dates parsed or NULL."""
     parsed = parse_lines(lines, aliases)
     return (parsed.join(_nonstate_names(nonstate), "state", "left_semi")
-            .select("source_file", "line_no", "report_date", "state", "energy_met_mu"))
+            .select("source_file", "line_no", "report_date", "state", "energy_met_mu")
+            .dropDuplicates(["source_file", "line_no"]))
 
 
 def ingest_profile(tidy: DataFrame, excluded: DataFrame) -> DataFrame:

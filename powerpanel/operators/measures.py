@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from powerpanel.functions.numeric import ratio
 from powerpanel.operators.quality import MIN_REPORTING, complete_days
-from powerpanel.session import broadcast_if_small
 
 ROLLING_DAYS = 30
 MEASURE_COLUMNS = ["total_energy_mu", "peak_demand_mw", "energy_yoy_fraction", "shortage_rate_fraction",
@@ -25,8 +24,8 @@ MEASURE_COLUMNS = ["total_energy_mu", "peak_demand_mw", "energy_yoy_fraction", "
 
 def _daily(fact: DataFrame, entities: DataFrame, entity: str, min_reporting: int) -> DataFrame:
     """Per (entity, day): gated energy and shortage sums and the ungated peak."""
-    gate = broadcast_if_small(complete_days(fact, min_reporting).select("report_date", "is_complete_day"))
-    rows = fact.join(broadcast_if_small(entities), "state_id").join(gate, "report_date")
+    gate = complete_days(fact, min_reporting).select("report_date", "is_complete_day")
+    rows = fact.join(entities, "state_id").join(gate, "report_date")
     complete = F.col("is_complete_day")
     return rows.groupBy(entity, "report_date").agg(
         F.sum(F.when(complete, F.col("energy_met_mu"))).alias("_f1"),
@@ -91,8 +90,7 @@ def map_display_name(dim_state: DataFrame, names: DataFrame) -> DataFrame:
 
     ``names`` holds ``(state_name, display_name)`` pairs.
     """
-    mapping = broadcast_if_small(names.select("state_name", F.col("display_name").alias("_short"))
-                                 .dropDuplicates(["state_name"]))
+    mapping = names.select("state_name", F.col("display_name").alias("_short")).dropDuplicates(["state_name"])
     return (dim_state.select("state_name").join(mapping, "state_name", "left")
             .select("state_name", F.coalesce(F.col("_short"), F.col("state_name")).alias("display_name")))
 
@@ -101,4 +99,4 @@ def prefix_display_names(dim_state: DataFrame, prefix: str) -> DataFrame:
     """A display-name map shortening every name that starts with ``prefix`` to the rest of the name."""
     starts = F.col("state_name").startswith(prefix)
     return dim_state.filter(starts).select("state_name",
-                                           F.substring("state_name", len(prefix) + 1, 1 << 20).alias("display_name"))
+                                           F.substr(F.col("state_name"), F.lit(len(prefix) + 1)).alias("display_name"))

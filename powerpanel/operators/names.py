@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from powerpanel.session import broadcast_if_small
 
 
 def alias_map(aliases: DataFrame, source: str) -> DataFrame:
@@ -16,7 +15,7 @@ def alias_map(aliases: DataFrame, source: str) -> DataFrame:
 
 def apply_aliases(df: DataFrame, name_col: str, aliases: DataFrame, source: str) -> DataFrame:
     """Replace ``name_col`` by its canonical name where it equals an alias exactly; others pass unchanged."""
-    amap = broadcast_if_small(alias_map(aliases, source))
+    amap = alias_map(aliases, source)
     joined = df.join(amap, df[name_col] == amap["alias"], "left")
     return joined.withColumn(name_col, F.coalesce(F.col("_canonical"), F.col(name_col))).drop("alias", "_canonical")
 

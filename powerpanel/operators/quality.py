@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from powerpanel.functions.numeric import round_half_up
 from powerpanel.schemas import MEASURES
-from powerpanel.session import broadcast_if_small
 
 MIN_REPORTING = 30
 
@@ -56,16 +55,16 @@ def constraint_violations(dim_state: DataFrame, dim_date: DataFrame, fact: DataF
             ("null_key", _rows(table.filter(F.col("report_date").isNull() | F.col("state_id").isNull()))),
             ("duplicate_key", _duplicates(table, ["report_date", "state_id"])),
             ("orphan_date", _rows(table.filter(F.col("report_date").isNotNull())
-                                  .join(broadcast_if_small(date_ids), "report_date", "left_anti"))),
+                                  .join(date_ids, "report_date", "left_anti"))),
             ("orphan_state", _rows(table.filter(F.col("state_id").isNotNull())
-                                   .join(broadcast_if_small(state_ids), "state_id", "left_anti"))),
+                                   .join(state_ids, "state_id", "left_anti"))),
             ("null_loaded_at", _rows(table.filter(F.col("loaded_at").isNull())))]))
     return reduce(lambda a, b: a.unionByName(b), checks)
 
 
 def load_summary(fact: DataFrame, dim_state: DataFrame) -> DataFrame:
     """Fact rows and date range per region, plus a total row (region NULL) that is present even when empty."""
-    joined = fact.join(broadcast_if_small(dim_state.select("state_id", "region_code")), "state_id")
+    joined = fact.join(dim_state.select("state_id", "region_code"), "state_id")
     per_region = joined.groupBy("region_code").agg(F.count("*").alias("rows"), F.min("report_date").alias("min_date"),
                                                    F.max("report_date").alias("max_date"))
     total = fact.agg(F.count("*").alias("rows"), F.min("report_date").alias("min_date"),
@@ -129,11 +128,11 @@ def dashboard_daily(fact: DataFrame, dim_state: DataFrame, dim_date: DataFrame,
     """
     days = complete_days(fact, min_reporting).withColumnRenamed("states_reporting", "states_reporting_energy")
     temps = weather_fact.select("report_date", "state_id", "tmean_c")
-    out = (fact.join(broadcast_if_small(dim_state.select("state_id", "state_name", "region_code")), "state_id")
-           .join(broadcast_if_small(dim_date.select(F.col("date_id").alias("report_date"), "is_weekend", "season",
-                                                    "fin_year")), "report_date", "left")
+    out = (fact.join(dim_state.select("state_id", "state_name", "region_code"), "state_id")
+           .join(dim_date.select(F.col("date_id").alias("report_date"), "is_weekend", "season",
+                                                    "fin_year"), "report_date", "left")
            .join(temps, ["report_date", "state_id"], "left")
-           .join(broadcast_if_small(days), "report_date", "left"))
+           .join(days, "report_date", "left"))
     return out.select("report_date", "state_name", "region_code", *MEASURES, "tmean_c", "is_weekend", "season",
                       "fin_year", "states_reporting_energy", "is_complete_day")
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powerpanel.functions import html
+from powerpanel.functions.columns import computed
 from powerpanel.functions.text import peak_demand
 from powerpanel.operators.names import apply_aliases, is_national_label, is_rollup_label
 from powerpanel.schemas import MEASURES
@@ -38,11 +39,11 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     name = html.file_name(F.col("path"))
     text = html.utf8_text(F.col("content"))
-    staged = (files.select("path", "modificationTime", name.alias("_name"),
-                           html.report_date_from_name(name).alias("report_date"), text.alias("_text"))
-              .withColumn("_table", html.first_table(F.col("_text")))
-              .withColumn("_grid", html.cell_grid(F.col("_table")))
-              .withColumn("_hdr", html.header_position(F.col("_grid"))))
+    staged = computed(files.select("path", "modificationTime", "content", name.alias("_name"),
+                                   html.report_date_from_name(name).alias("report_date")), _text=text).drop("content")
+    staged = computed(staged, _table=html.first_table(F.col("_text")))
+    staged = computed(staged, _grid=html.cell_grid(F.col("_table")))
+    staged = computed(staged, _hdr=html.header_position(F.col("_grid")))
     reason = (F.when(F.col("report_date").isNull(), "file name does not name a real DD.MM.YY_NLDC_PSP date")
               .when(~F.lower(F.col("_name")).endswith(".xls"), "not an .xls report")
               .when(F.col("_text").isNull(), "content is not valid UTF-8")
@@ -165,15 +166,12 @@ def read_landing_tree(spark: SparkSession, root: str) -> DataFrame:
             .select("path", "modificationTime", "length", "content"))
 
 
-def log_batch(parsed: DataFrame, recon: DataFrame) -> None:
-    """Report parsed against total files, quarantined files and reconciliation warnings."""
+def log_batch(parsed: DataFrame, recon: DataFrame, quarantine_path: str, recon_path: str) -> None:
+    """Report parsed against total files, and how many files the written quarantine and warning tables list."""
     counts = parse_counts(parsed).first()
     log.warning("reports parsed %s of %s files", counts["parsed_files"], counts["total_files"])
-    for row in quarantine(parsed).limit(100).collect():
-        log.warning("quarantined %s: %s", row["path"], row["reason"])
-    for row in recon.limit(100).collect():
-        log.warning("state sum %.2f is %+.1f%% off the national total %.2f in %s",
-                    row["state_sum"], row["deviation_pct"], row["national_total"], row["path"])
+    log.warning("quarantined %s files, listed in %s", quarantine(parsed).count(), quarantine_path)
+    log.warning("%s files have state sums off their national total, listed in %s", recon.count(), recon_path)
 
 
 __all__ = ["parse_files", "data_rows", "quarantine", "state_rows", "rollup_rows", "reconciliation", "parse_counts",

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from powerpanel.functions import stats
 from powerpanel.operators.quality import complete_days
-from powerpanel.session import broadcast_if_small
 
 ALL_STATES = "ALL"
 FILL_LIMIT = 3
@@ -42,7 +41,7 @@ def national_regional_series(fact: DataFrame, dim_state: DataFrame, min_reportin
     aggregated once. The keys and the fact's bounds meet in a one-row
     aggregate over their union, so the calendar needs no join.
     """
-    regions = broadcast_if_small(dim_state.select("state_id", "region_code"))
+    regions = dim_state.select("state_id", "region_code")
     per_region = (fact.join(regions, "state_id")
                   .groupBy("region_code", "report_date").agg(F.sum("energy_met_mu").alias("_v")))
     national = per_region.groupBy("report_date").agg(F.sum("_v").alias("_v"))
@@ -66,7 +65,7 @@ def national_regional_series(fact: DataFrame, dim_state: DataFrame, min_reportin
 
 def state_series(fact: DataFrame, dim_state: DataFrame) -> DataFrame:
     """One series per state with fact rows, keyed by state name, from its own first to its own last day."""
-    names = broadcast_if_small(dim_state.select("state_id", F.col("state_name").alias("series_key")))
+    names = dim_state.select("state_id", F.col("state_name").alias("series_key"))
     rows = fact.join(names, "state_id").select("series_key", F.col("report_date").alias("day"),
                                                F.col("energy_met_mu").cast("double").alias("value"))
     spans = rows.groupBy("series_key").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
@@ -201,12 +200,12 @@ def worst_day_drilldown(split: DataFrame, forecast: DataFrame, fact: DataFrame,
                            F.struct(-F.col("abs_error"), F.col("day"))).alias("_w"))
              .select("series_key", F.col("_w.day").alias("report_date"), "_w.actual", "_w.predicted",
                      "_w.abs_error"))
-    names = broadcast_if_small(dim_state.select("state_id", "state_name", "region_code"))
+    names = dim_state.select("state_id", "state_name", "region_code")
     rows = fact.join(names, "state_id")
     keys = F.array(F.col("state_name")) if by_state else F.array(F.lit(ALL_STATES), F.col("region_code"))
     keyed = rows.select(F.explode(keys).alias("series_key"), "report_date", "state_name",
                         F.col("energy_met_mu").cast("double").alias("energy_met_mu"))
-    detail = keyed.join(broadcast_if_small(worst.select("series_key", "report_date")), ["series_key", "report_date"])
+    detail = keyed.join(worst.select("series_key", "report_date"), ["series_key", "report_date"])
     counts = detail.groupBy("series_key").agg(F.count("energy_met_mu").alias("states_reporting"),
                                               F.count("*").alias("states_total"))
     reporting = detail.filter(F.col("energy_met_mu").isNotNull()).select("series_key", "state_name", "energy_met_mu")

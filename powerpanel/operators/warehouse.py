@@ -1,7 +1,6 @@
 """The star schema: state and date dimensions, the daily state fact, upserts and parquet tables.
 
-Dimensions are small and joined by broadcast after a bounded size check. The
-fact is stored as parquet partitioned by year; an upsert rewrites only the
+The fact is stored as parquet partitioned by year; an upsert rewrites only the
 year partitions its new rows touch, old rows of those years included, through
 dynamic partition overwrite.
 """
@@ -13,13 +12,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from powerpanel import schemas
 from powerpanel.functions import calendar
 from powerpanel.operators.ordering import global_position
 from powerpanel.operators.staging import unmapped_entities
 from powerpanel.schemas import MEASURES
-from powerpanel.session import broadcast_if_small, checkpoint_root
+from powerpanel.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,7 @@ def dim_date_fields(days: DataFrame, fy_start_month: int = 4) -> DataFrame:
 
 def resolve_states(staging: DataFrame, dim_state: DataFrame) -> DataFrame:
     """Staging rows with ``state_id`` by exact name; NULL or unknown names are left out."""
-    ids = broadcast_if_small(dim_state.select(F.col("state_name").alias("state"), "state_id"))
+    ids = dim_state.select(F.col("state_name").alias("state"), "state_id")
     return staging.join(ids, "state").select("report_date", "state_id", *MEASURES)
 
 
@@ -89,10 +89,11 @@ def check_mapped(staging: DataFrame, seed: DataFrame, strict: bool) -> None:
     """With ``strict``, raise listing the staged names that resolve to no state (the load is then aborted)."""
     if not strict:
         return
-    bad = unmapped_entities(staging, seed).limit(50).collect()
+    unmapped = unmapped_entities(staging, seed)
+    bad = unmapped.limit(50).collect()
     if bad:
         names = ", ".join(repr(r["state"]) for r in bad)
-        raise UnmappedStatesError(f"staged names without a state: {names}")
+        raise UnmappedStatesError(f"{unmapped.count()} staged names without a state, among them {names}")
 
 
 def fact_rows(staging: DataFrame, dim_state: DataFrame, loaded_at=None) -> DataFrame:
@@ -135,8 +136,15 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def read_fact(spark: SparkSession, path: str, schema=schemas.FACT_STATE_DAILY) -> DataFrame:
+    """The fact without its partition column; no rows if nothing was ever loaded."""
+    return stored_fact(spark, path, schema).select(*[f.name for f in schema.fields])
+
+
+def stored_fact(spark: SparkSession, path: str, schema=schemas.FACT_STATE_DAILY) -> DataFrame:
+    """The fact with its partition column, by which reads are pruned."""
+    schema = StructType([*schema.fields, StructField(PARTITION_COL, IntegerType())])
     if _exists(spark, path):
-        return spark.read.parquet(path).select(*[f.name for f in schema.fields])
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
@@ -161,11 +169,10 @@ def upsert_fact_table(spark: SparkSession, path: str, new: DataFrame, schema=sch
     see one set of rows. Returns inserted and updated key counts.
     """
     new = new.select(*[f.name for f in schema.fields]).checkpoint(eager=True)
-    old = read_fact(spark, path, schema)
-    counts = upsert_counts(old, new, key).first()
-    years = new.select(F.year("report_date").alias("_y")).distinct()
-    old_touched = old.join(F.broadcast(years), F.year("report_date") == F.col("_y"), "left_semi")
-    rewritten = upsert(old_touched, new, key).checkpoint(eager=True)
+    years = [r[0] for r in new.select(F.year("report_date")).distinct().collect()]
+    touched = stored_fact(spark, path, schema).filter(F.col(PARTITION_COL).isin(years)).drop(PARTITION_COL)
+    counts = upsert_counts(touched, new, key).first()
+    rewritten = upsert(touched, new, key).checkpoint(eager=True)
     write_fact_partitions(rewritten, path)
     return {"inserted": counts["inserted"], "updated": counts["updated"]}
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from powerpanel import schemas
-from powerpanel.session import broadcast_if_small
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +51,7 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 def flatten_parsed(parsed: DataFrame, cities: DataFrame) -> DataFrame:
     """Usable payloads of known cities, one row per city and day; the latest fetch holding a day wins whole."""
-    known = broadcast_if_small(cities.select("city", "state_id", "state_name"))
+    known = cities.select("city", "state_id", "state_name")
     usable = parsed.filter(F.col("reason").isNull()).join(known.select("city"), "city", "left_semi")
     zipped = usable.select("city", "fetched_at", F.inline(F.arrays_zip(
         F.col("daily.time").alias("time"),
@@ -71,16 +70,16 @@ def flatten(payloads: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def require_usable(parsed: DataFrame) -> None:
-    """Log each unusable payload with its city; fail only when no payload at all is usable."""
-    for row in quarantine(parsed).limit(100).collect():
-        log.warning("weather payload of %s fetched %s skipped: %s", row["city"], row["fetched_at"], row["reason"])
+    """Log how many payloads are skipped for each reason; fail only when no payload at all is usable."""
+    for row in quarantine(parsed).groupBy("reason").count().collect():
+        log.warning("%s weather payloads skipped: %s", row["count"], row["reason"])
     if parsed.filter(F.col("reason").isNull()).limit(1).count() == 0:
         raise NoUsableWeatherError("no weather payload is usable")
 
 
 def verify_id_mapping(cities: DataFrame, dim_state: DataFrame) -> DataFrame:
     """Cities whose assumed state id is absent from the dimension or names another state there."""
-    dim = broadcast_if_small(dim_state.select("state_id", F.col("state_name").alias("dim_state_name")))
+    dim = dim_state.select("state_id", F.col("state_name").alias("dim_state_name"))
     joined = cities.select("city", "state_id", "state_name").join(dim, "state_id", "left")
     bad = F.col("dim_state_name").isNull() | (F.col("dim_state_name") != F.col("state_name"))
     return joined.filter(bad).select("city", F.col("state_id").cast("bigint"), "state_name", "dim_state_name")
@@ -97,11 +96,11 @@ def weather_rows(flat: DataFrame, cities: DataFrame, dim_state: DataFrame, stric
     if strict:
         bad = mismatched.limit(20).collect()
         if bad:
-            raise CityMappingError("proxy cities with a wrong state id or name: "
+            raise CityMappingError(f"{mismatched.count()} proxy cities with a wrong state id or name, among them "
                                    + ", ".join(f"{r['city']} ({r['state_id']}, {r['state_name']!r})" for r in bad))
     if since is not None:
         flat = flat.filter(F.col("report_date") >= F.lit(str(since)).cast("date"))
-    good = flat.join(broadcast_if_small(mismatched.select("city")), "city", "left_anti")
+    good = flat.join(mismatched.select("city"), "city", "left_anti")
     temps = [dst for dst, _ in TEMPERATURE_ARRAYS]
     # Latest fetch first, then the smaller city name: the least (-fetch time, city).
     order = F.struct((-F.unix_micros("fetched_at")).alias("_t"), F.col("city"))
@@ -127,6 +126,6 @@ def weather_demand_join(fact: DataFrame, weather_fact: DataFrame, dim_state: Dat
             raise ValueError(f"state {state_name!r} resolves to {len(ids)} ids")
     joined = (fact.select("report_date", "state_id", "energy_met_mu")
               .join(weather_fact.select("report_date", "state_id", "tmean_c"), ["report_date", "state_id"])
-              .join(broadcast_if_small(names), "state_id"))
+              .join(names, "state_id"))
     return joined.select("report_date", F.col("state_id").cast("bigint"), "state_name",
                          F.col("energy_met_mu").cast("double"), F.col("tmean_c").cast("double"))

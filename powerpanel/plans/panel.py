@@ -2,9 +2,8 @@
 
 ``Panel(spark, folder)`` names every stage: staging from history lines and
 report files, the merged staging, the dimensions and the daily facts. Each
-attribute is a lazy plan built once per ``Panel`` from the stage before it;
-nothing is computed until a query runs, so Catalyst prunes and pushes filters
-through the whole chain down to the parquet scans.
+attribute is a plan built once per ``Panel`` from the stage before it. Plans are
+lazy but for the merged staging, which is written once to shared storage.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from powerpanel.operators import history, reports, staging, warehouse, weather
+from powerpanel.session import materialize
 from powerpanel.sources.tables import read_table
 
 
@@ -53,7 +53,9 @@ class Panel:
     # --- merged staging and the warehouse
     @cached_property
     def state_staging(self) -> DataFrame:
-        return staging.merge_staging([self.history_staging, self.report_staging], staging.STATE_KEY)
+        """Both feeds merged. Dimensions, facts and calendar all start here, so the raw feeds are read once."""
+        merged = staging.merge_staging([self.history_staging, self.report_staging], staging.STATE_KEY)
+        return materialize(merged, "state-staging")
 
     @cached_property
     def dim_state(self) -> DataFrame:

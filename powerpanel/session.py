@@ -1,4 +1,4 @@
-"""Session helpers: building a session, locating shared storage, sized joins."""
+"""Session helpers: building a session, locating shared storage, writing shared tables."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension-sized inputs (states, aliases, cities) are broadcast only when a
-# bounded count proves them this small; larger ones fall back to a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def build_session(master: str | None = None, app_name: str = "powerpanel",
@@ -61,13 +56,8 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after a bounded count shows ``df`` is small.
-
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap
-    however large the input turns out to be; beyond the bound the join is
-    left to the optimizer (sort-merge, or AQE's own runtime conversion).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in shared storage and read back, for a table that several branches use."""
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -29,6 +29,8 @@ from powerpanel.session import checkpoint_root
 log = logging.getLogger(__name__)
 
 INITIAL_VERSION = -1
+# Files that land late keep old modification times; none is too old to load.
+MAX_FILE_AGE = "36500d"
 FILES_PER_BATCH = 50
 
 
@@ -96,7 +98,8 @@ def process_batch(spark: SparkSession, root: str, files: DataFrame, batch_id: in
     quarantined.write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
     recon = reports.reconciliation(parsed)
     recon.write.mode("overwrite").parquet(f"{root}/reconciliation/batch_id={batch_id}")
-    reports.log_batch(parsed, spark.read.parquet(f"{root}/reconciliation/batch_id={batch_id}"))
+    recon_path = f"{root}/reconciliation/batch_id={batch_id}"
+    reports.log_batch(parsed, spark.read.parquet(recon_path), f"{root}/quarantine/batch_id={batch_id}", recon_path)
 
     new_states = reports.state_rows(parsed, aliases).checkpoint(eager=True)
     for table, new, key in (("state_staging", new_states, staging.STATE_KEY),
@@ -126,6 +129,7 @@ def start_report_stream(spark: SparkSession, landing_root: str, root: str, alias
     source = (spark.readStream.format("binaryFile").schema(schemas.LANDED_FILES)
               .option("recursiveFileLookup", "true")
               .option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false")
+              .option("maxFileAge", MAX_FILE_AGE)
               .load(landing_root))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
