@@ -139,20 +139,19 @@ def scan(docs: DataFrame, weights: list[float], least_length: int = 20, least_ra
     return computed(df, spans=F.array_sort(F.concat("_base", free))).select(*kept, "spans")
 
 
-def labelled_samples(docs: DataFrame, documents: int = 20_000) -> DataFrame:
-    """Training strings from at most ``documents`` documents, the first by a hash of their text.
+def labelled_samples(docs: DataFrame) -> DataFrame:
+    """Training strings from all documents; ``train`` needs only counts of their letter pairs.
 
     Values that the patterns match are the random strings; other words of 8 or
     more letters and signs are the identifiers.
     """
-    some = docs.select(F.coalesce("text", F.lit("")).alias("text")).orderBy(F.xxhash64("text"), "text").limit(documents)
     keys = [F.regexp_extract_all("text", F.lit(long_enough(kind)), F.lit(1)) for kind in PATTERNS]
     keys = F.filter(F.concat(*keys), lambda k: F.length(k) >= 16)
     words = F.regexp_extract_all(F.regexp_replace("text", "|".join(p for p, _ in PATTERNS.values() if "0-9a-f" not in p)
                                                   + "|[0-9a-f]{16,}", " "), F.lit("([A-Za-z0-9+/_=-]{8,})"), F.lit(1))
-    return some.select(F.explode(F.concat(F.transform(keys, lambda k: F.struct(k.alias("text"), F.lit(True).alias("is_random"))),
-                                          F.transform(words, lambda w: F.struct(w.alias("text"), F.lit(False).alias("is_random"))))
-                                 ).alias("sample")).select("sample.*")
+    labelled = [F.transform(texts, lambda t, kind=kind: F.struct(t.alias("text"), F.lit(kind).alias("is_random")))
+                for texts, kind in ((keys, True), (words, False))]
+    return docs.filter("text is not null").select(F.inline(F.concat(*labelled)))
 
 
 def redact(scanned: DataFrame, mark: str = "[secret]") -> DataFrame:
