@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from powerpanel.operators import (analytics, fiscal, history, measures, quality, regression, reports, runs, series,
                                   staging, warehouse, weather)
 from powerpanel.plans.panel import Panel
-from powerpanel.session import new_run_folder
+from powerpanel.session import materialize, new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,11 @@ LANDING_START, LANDING_END = "2025-01-01", "2025-06-30"
 # --- history feed ----------------------------------------------------------
 
 def history_backfill_load(spark: SparkSession, folder: str) -> DataFrame:
-    return Panel(spark, folder).history_staging
+    """Write the tidy history rows to state staging, log their profile and read them back."""
+    p = Panel(spark, folder)
+    tidy = materialize(p.history_staging, "state-staging")
+    log.warning("history ingest: %s", history.ingest_profile(tidy, p.history_excluded).first().asDict())
+    return tidy
 
 
 def history_excluded_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +49,15 @@ def ingest_profile(spark: SparkSession, folder: str) -> DataFrame:
 # --- report feed -----------------------------------------------------------
 
 def report_batch_parse(spark: SparkSession, folder: str) -> DataFrame:
-    return Panel(spark, folder).report_staging
+    """Parse the landed files once; write state and roll-up staging, bad files and totals that don't reconcile."""
+    p = Panel(spark, folder)
+    parsed = materialize(p.report_parsed, "parsed-reports")
+    run = new_run_folder(spark, "report-batch")
+    reports.quarantine(parsed).write.parquet(f"{run}/quarantine")
+    reports.reconciliation(parsed).write.parquet(f"{run}/reconciliation")
+    reports.rollup_rows(parsed).write.parquet(f"{run}/region_staging")
+    reports.log_batch(parsed, spark.read.parquet(f"{run}/reconciliation"), f"{run}/quarantine", f"{run}/reconciliation")
+    return materialize(reports.state_rows(parsed, p.table("name_aliases")), "state-staging")
 
 
 def report_rollup_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +65,11 @@ def report_rollup_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.quarantine(Panel(spark, folder).report_parsed)
+    """Write the files that cannot be parsed with their reasons, and log how many files there are of each kind."""
+    outcome = materialize(Panel(spark, folder).report_parsed.select("path", "reason"), "report-outcomes")
+    counts = reports.parse_counts(outcome).first()
+    log.warning("reports parsed %s of %s files", counts["parsed_files"], counts["total_files"])
+    return materialize(reports.quarantine(outcome), "quarantine")
 
 
 def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,11 +77,20 @@ def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_landing_status(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.landing_status(Panel(spark, folder).table("report_files"), LANDING_START, LANDING_END)
+    """The landed file of each system and date; landed and missing dates by system are written beside it."""
+    files = Panel(spark, folder).table("report_files")
+    status = materialize(reports.landing_status(files, LANDING_START, LANDING_END), "landing-status")
+    path = new_run_folder(spark, "landing-counts")
+    reports.landing_counts(status).write.parquet(path)
+    log.warning("landed and missing dates by system are in %s", path)
+    return status
 
 
 def state_staging_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return Panel(spark, folder).state_staging
+    """Merge both feeds into state staging, and the roll-up rows into region staging, each written anew."""
+    p = Panel(spark, folder)
+    materialize(staging.merge_staging([p.rollup_staging], staging.REGION_KEY), "region-staging")
+    return p.state_staging
 
 
 def unmapped_entities(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,11 +117,14 @@ def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of upserting the parsed reports into a fact loaded from the history feed alone."""
+    """Upsert the parsed reports into a stored fact loaded from history alone: keys new and replaced, and all rows."""
     p = Panel(spark, folder)
-    old = p.history_fact
-    new = warehouse.fact_rows(p.report_staging, p.dim_state)
-    return warehouse.upsert_counts(old, new, warehouse.FACT_KEY)
+    root = new_run_folder(spark, "warehouse")
+    warehouse.load_warehouse(spark, root, materialize(p.history_staging, "state-staging"), p.table("state_seed"), strict=False)
+    path = f"{root}/fact_state_daily"
+    counts = warehouse.upsert_fact_table(spark, path, warehouse.fact_rows(p.report_staging, p.dim_state))
+    return warehouse.read_fact(spark, path).agg(
+        *[F.lit(counts[c]).cast("bigint").alias(c) for c in ("inserted", "updated")], F.count("*").alias("total_rows"))
 
 
 # --- quality ---------------------------------------------------------------

@@ -70,10 +70,6 @@ class Panel:
         """``fact_state_daily`` as a load of the merged staging (names not in the dimension left out)."""
         return warehouse.fact_rows(self.state_staging, self.dim_state, self.loaded_at)
 
-    @cached_property
-    def history_fact(self) -> DataFrame:
-        return warehouse.fact_rows(self.history_staging, self.dim_state, self.loaded_at)
-
     # --- weather
     @cached_property
     def weather_flat(self) -> DataFrame:
