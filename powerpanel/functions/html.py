@@ -122,8 +122,8 @@ def data_rows(df, grid: str, header_pos: str, keep: list[str]):
     The grid is exploded with ``posexplode`` so each table row becomes a row
     of its own, carrying only the header row as a plain column. Cells are
     then picked by the header's positions per row, which keeps the work
-    linear in the size of a file. Rows whose name is NULL, empty or 'nan' in
-    any case are dropped.
+    linear in the size of a file. Rows whose name is NULL, empty, 'nan' in
+    any case or exactly 'None' are dropped.
     """
     g, h = F.col(grid), F.col(header_pos)
     rows = df.select(*keep, h.alias("_hdr"), F.get(g, h - 1).alias("_header"),
@@ -139,4 +139,4 @@ def data_rows(df, grid: str, header_pos: str, keep: list[str]):
         pos = F.col(f"_pos_{field}")
         measures.append(F.when(pos > 0, to_measure(F.get(F.col("_cells"), pos - 1))).alias(field))
     out = rows.select(*keep, (F.col("_i") + 1).alias("pos"), name.alias("name"), *measures)
-    return out.filter(F.col("name").isNotNull() & (F.col("name") != "") & (F.lower(F.col("name")) != "nan"))
+    return out.filter(~F.col("name").isin("", "None") & (F.lower(F.col("name")) != "nan"))

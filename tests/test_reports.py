@@ -55,8 +55,8 @@ def test_quarantine_names_each_bad_file_once(spark):
 def test_state_rows_follow_the_header_wherever_it_is(spark):
     parsed = reports.parse_files(_files(spark))
     got = {(r.report_date.day, r.state): r for r in reports.state_rows(parsed, _aliases(spark)).collect()}
-    # Only empty and 'nan' names are dropped; a 'None' cell stays a name for the unmapped-names check.
-    assert set(got) == {(1, "Alpha & Beta"), (1, "Gamma"), (1, "None"), (2, "Gamma"), (2, "Delta")}
+    # Empty, 'nan' and 'None' cells are no names.
+    assert set(got) == {(1, "Alpha & Beta"), (1, "Gamma"), (2, "Gamma"), (2, "Delta")}
     a = got[(1, "Alpha & Beta")]
     assert float(a.energy_met_mu) == 25.5 and float(a.energy_shortage_mu) == 0.5
     assert a.peak_met_mw is None and a.peak_demand_mw is None
