@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerpanel.operators import (analytics, fiscal, history, measures, quality, regression, reports, runs, series,
+from powerpanel.operators import (analytics, fiscal, followup, history, measures, quality, regression, reports, runs, series,
                                   staging, warehouse, weather)
 from powerpanel.plans.panel import Panel
 from powerpanel.session import materialize, new_run_folder
@@ -401,3 +401,33 @@ def fy_ratio_shift_test(spark: SparkSession, folder: str) -> DataFrame:
 
 def zero_load_streak(spark: SparkSession, folder: str) -> DataFrame:
     return runs.zero_load_streak(Panel(spark, folder).table("feed_runs"))
+
+
+def load_run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit the load runs; landed files without a run, and runs missing from the log, are written beside it."""
+    p = Panel(spark, folder)
+    parsed = materialize(p.report_parsed, "parsed-reports")
+    runs_logged, run_files = p.table("feed_runs"), p.table("run_files")
+    out = new_run_folder(spark, "run-audit")
+    parsed.select("path").distinct().join(run_files, "path", "left_anti").write.parquet(f"{out}/files_without_run")
+    run_files.select("run_id").distinct().join(runs_logged, "run_id", "left_anti").write.parquet(f"{out}/unlogged_runs")
+    log.warning("landed files without a run and runs missing from the log are in %s", out)
+    return followup.load_run_audit(runs_logged, run_files, parsed, p.table("name_aliases"))
+
+
+# --- after a load ----------------------------------------------------------
+
+def feed_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    p = Panel(spark, folder)
+    return followup.feed_agreement(materialize(p.history_staging, "history-staging"),
+                                   materialize(p.report_staging, "report-staging"))
+
+
+def data_gap_periods(spark: SparkSession, folder: str) -> DataFrame:
+    p = Panel(spark, folder)
+    return followup.data_gap_periods(p.fact, p.dim_state)
+
+
+def spike_heat_link(spark: SparkSession, folder: str) -> DataFrame:
+    p = Panel(spark, folder)
+    return followup.spike_heat_link(p.fact, p.weather_fact, p.dim_state)
