@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from powerpanel.llm.shingles import scrambled
 from powerpanel.llm.storage import saved
+from powerpanel.llm.tokens import in_slices
 
 GRAM = 32  # bytes of the substrings that are hashed; must not exceed the wanted length
 SECTION_STARTS = 4096
-TASK_BYTES = 200_000
+SLICE_CHARACTERS = 300_000  # of the texts that are cut into sections at once; their arrays then fit the cache
+TASK_BYTES = 50_000
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = scrambled(np.arange(1, 257, dtype=np.uint64))
 CROWD = 2000  # differing sections of one group, beyond which their strings are spread over the cluster
@@ -55,26 +57,44 @@ def powers(factor: int, count: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-def sections(data: bytes, length: int) -> dict[str, np.ndarray]:
-    """A document's sections: group, content (a digest), start, n and inner, whether one may repeat itself."""
-    if len(data) < length:
-        return {name: np.zeros(0, np.int64) for name in ("group", "content", "start", "n")} | {"inner": np.zeros(0, bool)}
-    values = np.frombuffer(data, np.uint8)
+def sections(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
+    """The sections of some texts: text (its position), group, content (a digest), start, n and inner.
+
+    ``inner`` tells whether a section may hold a string twice. Texts are
+    treated as one array, as most of them are short.
+    """
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
+    if ends[-1] < length:
+        return {name: np.zeros(0, np.int64) for name in ("text", "group", "content", "start", "n")} | {
+            "inner": np.zeros(0, bool)}
+    values = np.frombuffer(b"".join(texts), np.uint8)
     hashes, width = gram_hashes(values), length - GRAM + 1
     least = sliding_min(hashes, width)
     change = np.flatnonzero(least[1:] != least[:-1]) + 1
-    start = np.unique(np.concatenate([[0], change, np.arange(0, len(least), SECTION_STARTS)]))
-    n = np.diff(np.append(start, len(least)))
+    start = np.union1d(change, np.concatenate(
+        [np.arange(a, b - length + 1, SECTION_STARTS) for a, b in zip(begins.tolist(), ends.tolist())]))
+    text = np.searchsorted(ends, start, side="right")
+    whole = start <= ends[text] - length  # other strings would run into the next text
+    start, text = start[whole], text[whole]
+    after = ends[text] - length + 1
+    n = np.minimum(np.append(start[1:], after[-1:]), after) - start
     # Only a section that holds its smallest hash twice can hold a string twice. Such hashes are the largest minimum around.
     edge = np.zeros(width - 1, np.uint64)
     around = ~sliding_min(~np.concatenate([edge, least, edge]), width)
-    smallest, times = np.unique(hashes[hashes == around], return_counts=True)
-    inner = np.isin(least[start], smallest[times > 1])
+    spots = np.flatnonzero(hashes == around)
+    first, count = np.searchsorted(spots, start), np.searchsorted(spots, start + n + width - 1)
+    count -= first
+    section = np.repeat(np.arange(len(start)), count)
+    spot = spots[np.arange(len(section)) + np.repeat(first - np.cumsum(count) + count, count)]
+    times = np.bincount(section[hashes[spot] == least[start][section]], minlength=len(start))
     # Digests are differences of a running sum of bytes times powers, shifted back to the section's start.
     sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_VALUES[values] * powers(BASE, len(values)), dtype=np.uint64)])
     content = (sums[start + n + length - 1] - sums[start]) * powers(pow(BASE, -1, 1 << 64), len(values))[start]
-    return {"group": least[start].view(np.int64), "content": scrambled(content + n.astype(np.uint64)).view(np.int64),
-            "start": start, "n": n, "inner": inner}
+    return {"text": text, "group": least[start].view(np.int64),
+            "content": scrambled(content + n.astype(np.uint64)).view(np.int64),
+            "start": start - begins[text], "n": n, "inner": times > 1}
 
 
 def sectioned(docs: DataFrame, length: int) -> DataFrame:
@@ -82,8 +102,10 @@ def sectioned(docs: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                yield pd.DataFrame(sections(text.encode(), length)).assign(doc_id=doc_id)
+            ids, texts = batch["doc_id"].to_numpy(), batch["text"].tolist()
+            for a, b in in_slices(texts, SLICE_CHARACTERS):
+                found = pd.DataFrame(sections([t.encode() for t in texts[a:b]], length))
+                yield found.assign(doc_id=ids[a:b][found.pop("text")])
 
     return docs.mapInPandas(run, "group long, content long, doc_id long, start long, n long, inner boolean")
 
@@ -112,18 +134,19 @@ def long_common_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np
     """
     n = len(text)
     symbols, front = np.unique(text[order - 1], return_inverse=True)
-    before = np.zeros((n + 1, len(symbols)), dtype=np.int32)  # of each symbol, in the transform up to here
-    before[np.arange(1, n + 1), front] = 1
-    np.cumsum(before, axis=0, out=before)
-    first = (np.cumsum(before[-1]) - before[-1]).astype(np.int32)
-    into = first[front] + before[np.arange(n), front]  # where an interval of one suffix leads
+    before = np.zeros((len(symbols), n + 1), dtype=np.int32)  # of each symbol, in the transform up to here
+    before[front, np.arange(1, n + 1)] = 1
+    np.cumsum(before, axis=1, out=before)
+    before[1:] += np.cumsum(before[:-1, -1:], axis=0, dtype=np.int32)  # now places among the sorted suffixes
+    before = np.ascontiguousarray(before.T)  # a row for each place in the transform
+    into = before[np.arange(n), front]  # where an interval of one suffix leads
     undivided = np.ones(n + 1, dtype=bool)
     undivided[[0, n]] = False
     low, high = np.array([0]), np.array([n])
     for _ in range(length):
         wide = high - low > 1
         one = into[low[~wide]]
-        a, b = before[low[wide]] + first, before[high[wide]] + first
+        a, b = before[low[wide]], before[high[wide]]
         low, high = np.concatenate([a[b > a], one]), np.concatenate([b[b > a], one + 1])
         new = undivided[high]
         # The last interval has nothing after it, but leads on to others.
@@ -161,7 +184,7 @@ def runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def repeats(docs: DataFrame, length: int) -> DataFrame:
     """doc_id and spans, an array of the (first, last) starts of its repeated strings, last exclusive."""
-    whole = sectioned(docs, length)
+    whole = saved(sectioned(docs, length), "all-sections")
     place = F.struct("doc_id", "start", "n")
     contents = saved(whole.groupBy("group", "content").agg(F.min(place).alias("at"), F.max(place).alias("again"),
                                                              F.any_value("inner").alias("inner")), "sections")
@@ -171,14 +194,16 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text, wanted in zip(batch["text"], batch["wanted"]):
+            wanted = batch[["group", "content", "crowd"]].apply(np.concatenate)
+            parts = []
+            for text, starts, sizes in zip(batch["text"], batch["start"], batch["n"]):
                 data = text.encode()
-                part = pd.DataFrame([w.asDict() if hasattr(w, "asDict") else w for w in wanted])
-                part["bytes"] = [data[s:s + n + length - 1] for s, n in zip(part["start"], part["n"])]
-                yield part[["group", "content", "crowd", "bytes"]]
+                parts += [data[s:s + n + length - 1] for s, n in zip(starts.tolist(), sizes.tolist())]
+            yield pd.DataFrame({**wanted, "bytes": parts})
 
-    wanted = mixed.groupBy("doc_id").agg(F.collect_list(F.struct("group", "content", "crowd", "start", "n")).alias("wanted"))
-    texts = saved(docs.join(wanted, "doc_id").select("text", "wanted").mapInPandas(
+    columns = ["group", "content", "crowd", "start", "n"]
+    wanted = mixed.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("wanted"))
+    texts = saved(docs.join(wanted, "doc_id").select("text", *[f"wanted.{c}" for c in columns]).mapInPandas(
         cut, "group long, content long, crowd long, bytes binary"), "section-texts")
     size = texts.filter(f"crowd <= {CROWD}").agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
 
