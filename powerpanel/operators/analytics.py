@@ -21,8 +21,6 @@ SIGMA = 2
 MIN_DAYS = 350
 PEAK_FRAME = 30
 SPIKE_FRAME = 90
-MU_TO_MW = 1000 / 24
-
 
 
 def _hundred():

@@ -11,7 +11,7 @@ span, one row per output cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from powerpanel.functions.numeric import ratio
@@ -22,12 +22,12 @@ MEASURE_COLUMNS = ["total_energy_mu", "peak_demand_mw", "energy_yoy_fraction", "
                    "peak_to_avg", "rolling_avg_mu"]
 
 
-def _daily(fact: DataFrame, entities: DataFrame, entity: str, min_reporting: int) -> DataFrame:
-    """Per (entity, day): gated energy and shortage sums and the ungated peak."""
+def _grouped_daily(fact: DataFrame, entities: DataFrame, columns: list[str], min_reporting: int) -> DataFrame:
+    """Per group of ``columns`` and day: gated energy and shortage sums and the ungated peak."""
     gate = complete_days(fact, min_reporting).select("report_date", "is_complete_day")
     rows = fact.join(entities, "state_id").join(gate, "report_date")
     complete = F.col("is_complete_day")
-    return rows.groupBy(entity, "report_date").agg(
+    return rows.groupBy(*columns, "report_date").agg(
         F.sum(F.when(complete, F.col("energy_met_mu"))).alias("_f1"),
         F.sum(F.when(complete, F.col("energy_shortage_mu"))).alias("_s"),
         F.max("peak_demand_mw").alias("_p"))
@@ -41,7 +41,7 @@ def measure_grid(fact: DataFrame, dim_state: DataFrame, dim_date: DataFrame, ent
     ``MEASURE_COLUMNS``, as doubles.
     """
     entities = dim_state.select("state_id", entity)
-    daily = _daily(fact, entities, entity, min_reporting).withColumn("month", F.trunc("report_date", "month"))
+    daily = _grouped_daily(fact, entities, [entity], min_reporting).withColumn("month", F.trunc("report_date", "month"))
     monthly = daily.groupBy(entity, "month").agg(
         F.sum("_f1").alias("f1"), F.sum("_s").alias("s"), F.max("_p").alias("p"),
         F.count("*").alias("n_days"))
@@ -68,17 +68,73 @@ def measure_grid(fact: DataFrame, dim_state: DataFrame, dim_date: DataFrame, ent
     prior = monthly.select(entity, F.add_months("month", 12).alias("month"), F.col("f1").alias("prior"))
     out = (grid.join(monthly, [entity, "month"], "left").join(prior, [entity, "month"], "left")
            .join(rolling, [entity, "month"], "left"))
-    f1 = F.col("f1")
-    denominator = F.coalesce(f1, F.lit(0)) + F.col("s")
+    return out.select(entity, "month", *_measures())
+
+
+def _measures() -> list[Column]:
+    """The six measures from a context's sums: gated energy f1, shortage s, peak p, n_days, prior energy and rolling mean."""
+    f1, s = F.col("f1"), F.col("s")
     mean_mw = f1 * F.lit(1000) / (F.lit(24) * F.col("n_days"))
-    return out.select(
-        entity, "month",
+    return [
         f1.cast("double").alias("total_energy_mu"),
         F.col("p").cast("double").alias("peak_demand_mw"),
-        ratio(F.coalesce(f1, F.lit(0)) - F.col("prior"), F.col("prior")).cast("double").alias("energy_yoy_fraction"),
-        ratio(F.col("s"), denominator).cast("double").alias("shortage_rate_fraction"),
-        F.when(f1 != 0, ratio(F.col("p"), mean_mw)).cast("double").alias("peak_to_avg"),
-        F.col("rolling").cast("double").alias("rolling_avg_mu"))
+        ratio(F.coalesce(f1, F.lit(0)) - F.col("prior"), F.col("prior")).alias("energy_yoy_fraction"),
+        ratio(s, F.coalesce(f1, F.lit(0)) + s).alias("shortage_rate_fraction"),
+        F.when(f1 != 0, ratio(F.col("p"), mean_mw)).alias("peak_to_avg"),
+        F.col("rolling").cast("double").alias("rolling_avg_mu")]
+
+
+def _contexts(columns: list[str]) -> Column:
+    """One struct for each subset of ``columns``: the values of those in it, NULL for the rest, and the subset's number."""
+    subsets = range(2 ** len(columns))
+    return F.explode(F.array(*[
+        F.struct(*[F.when(F.lit(bool(n >> i & 1)), F.col(c)).alias(c) for i, c in enumerate(columns)], F.lit(n).alias("level"))
+        for n in subsets]))
+
+
+def _context_days(dates: DataFrame) -> DataFrame:
+    """The days that each date context ``dates`` (d, day) needs: its own, those a year earlier and the last 30."""
+    earlier = F.add_months("day", -12)
+    # 28 February also stands for a 29 February a year earlier, so a whole month is compared with a whole month.
+    leap = F.when(F.date_format("day", "MM-dd") == "02-28", F.last_day(earlier))
+    prior = dates.select("d", F.explode(F.array_distinct(F.array(earlier, F.coalesce(leap, earlier)))).alias("day")).distinct()
+    last = dates.groupBy("d").agg(F.max("day").alias("last"))
+    recent = last.select("d", F.explode(F.sequence(F.date_sub("last", ROLLING_DAYS - 1), "last")).alias("day"))
+    return (dates.withColumn("use", F.lit("own")).union(prior.withColumn("use", F.lit("prior")))
+            .union(recent.withColumn("use", F.lit("recent"))))
+
+
+def measure_selection(fact: DataFrame, dim_state: DataFrame, dim_date: DataFrame, state_columns: list[str],
+                      date_columns: list[str], states: str = "true", dates: str = "true",
+                      min_reporting: int = MIN_REPORTING) -> DataFrame:
+    """All six measures for a selection of states and dates, by any of their columns, with all subtotals.
+
+    ``states`` and ``dates`` are SQL conditions on the columns of the two
+    dimensions. Each combination of values of ``state_columns`` and of
+    ``date_columns`` is a context, and NULL in such a column means all. Which
+    days are complete is decided over all states, so no selection changes it.
+    A context without fact rows has NULL measures. The year before and the
+    trailing 30 days may lie outside the selected dates.
+    """
+    chosen = dim_state.filter(states)
+    daily = _grouped_daily(fact, chosen.select("state_id", *state_columns), state_columns, min_reporting)
+    daily = daily.select(_contexts(state_columns).alias("s"), F.col("report_date").alias("day"), "_f1", "_s", "_p")
+    daily = daily.groupBy("s", "day").agg(F.sum("_f1").alias("_f1"), F.sum("_s").alias("_s"), F.max("_p").alias("_p"))
+    calendar = dim_date.filter(dates).select(_contexts(date_columns).alias("d"), F.col("date_id").alias("day")).distinct()
+    rows = daily.join(_context_days(calendar), "day").select("s", "d", "use", "_f1", "_s", "_p")
+    # Every state context meets every date context in the result, also where the fact has no rows.
+    grid = (chosen.select(_contexts(state_columns).alias("s")).distinct()
+            .join(calendar.agg(F.collect_set("d").alias("ds"))).select("s", F.explode("ds").alias("d")))
+    own = F.col("use") == "own"
+    sums = rows.unionByName(grid, allowMissingColumns=True).groupBy("s", "d").agg(
+        F.sum(F.when(own, F.col("_f1"))).alias("f1"), F.sum(F.when(own, F.col("_s"))).alias("_shortage"),
+        F.max(F.when(own, F.col("_p"))).alias("p"), F.count_if(own).alias("n_days"),
+        F.sum(F.when(F.col("use") == "prior", F.col("_f1"))).alias("prior"),
+        F.avg(F.when(F.col("use") == "recent", F.col("_f1"))).alias("rolling"))
+    named = [F.col(f"s.{c}").alias(c) for c in state_columns] + [F.col(f"d.{c}").alias(c) for c in date_columns]
+    keys = [*state_columns, *date_columns]
+    flat = sums.select(*named, "f1", F.col("_shortage").alias("s"), "p", "n_days", "prior", "rolling")
+    return flat.select(*keys, *_measures())
 
 
 def single_measure(grid: DataFrame, entity: str, column: str) -> DataFrame:

@@ -10,6 +10,7 @@ most a few thousand days, spread across tasks by the series key.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -145,17 +146,23 @@ def weekday_profile(parts: DataFrame) -> DataFrame:
             .orderBy("series_key", "mean_seasonal"))
 
 
+def _continued(values: pd.Series, steps: int) -> np.ndarray | None:
+    """The forecast of a series' next ``steps`` values; None without two values from the first known one on."""
+    values = values.astype(float)
+    values = values.loc[values.first_valid_index():] if values.notna().any() else values.iloc[0:0]
+    if len(values) < 2:
+        return None
+    # Gaps longer than the fill limit are bridged linearly for the fit only.
+    return stats.sarima_forecast(values.interpolate(limit_direction="forward").values, steps)
+
+
 def _forecast(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("day")
     test = pdf[pdf["split"] == "test"]
-    train = pdf[pdf["split"] == "train"]["value"].astype(float)
-    train = train.loc[train.first_valid_index():] if train.notna().any() else train.iloc[0:0]
-    if len(train) < 2 or test.empty:
+    predicted = None if test.empty else _continued(pdf[pdf["split"] == "train"]["value"], len(test))
+    if predicted is None:
         return pd.DataFrame({"series_key": pd.Series(dtype=str), "day": pd.Series(dtype=object),
                              "predicted": pd.Series(dtype=float)})
-    # Gaps longer than the fill limit are bridged linearly for the fit only.
-    values = train.interpolate(limit_direction="forward").values
-    predicted = stats.sarima_forecast(values, len(test))
     return pd.DataFrame({"series_key": test["series_key"].values, "day": test["day"].values,
                          "predicted": predicted})
 
@@ -166,6 +173,20 @@ def sarima_forecast(split: DataFrame) -> DataFrame:
             .applyInPandas(_forecast, FORECAST_SCHEMA))
 
 
+def forecast_ahead(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The same model fitted to each whole series, forecasting the ``horizon`` days after its last day.
+
+    A series with fewer than two known values gets its days with a NULL forecast.
+    """
+    def ahead(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day")
+        days = pd.date_range(pdf["day"].iloc[-1], periods=horizon + 1)[1:]
+        predicted = _continued(pdf["value"], horizon) if pdf["value"].count() > 1 else None
+        return pd.DataFrame({"series_key": pdf["series_key"].iloc[0], "day": days.date, "predicted": predicted})
+
+    return series.select("series_key", "day", "value").groupBy("series_key").applyInPandas(ahead, FORECAST_SCHEMA)
+
+
 def _scored(split: DataFrame, forecast: DataFrame) -> DataFrame:
     test = split.filter(F.col("split") == "test").select("series_key", "day", F.col("value").alias("actual"))
     return test.join(forecast.select("series_key", "day", "predicted"), ["series_key", "day"])

@@ -13,8 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerpanel.operators import (analytics, fiscal, followup, history, measures, quality, regression, reports, runs, series,
-                                  staging, warehouse, weather)
+from powerpanel.operators import (analytics, fiscal, followup, history, measures, quality, regression, reports, restated, runs,
+                                  scorecard, series, staging, warehouse, weather)
 from powerpanel.plans.panel import Panel
 from powerpanel.session import materialize, new_run_folder
 
@@ -246,6 +246,12 @@ def state_month_measures(spark: SparkSession, folder: str) -> DataFrame:
     return measures.measure_grid(p.fact, p.dim_state, p.dim_date, "state_name")
 
 
+def measure_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """All measures of the states that are no union territories, by region and fiscal year, with subtotals."""
+    p = Panel(spark, folder)
+    return measures.measure_selection(p.fact, p.dim_state, p.dim_date, ["region_code"], ["fin_year"], states="is_ut = false")
+
+
 def map_display_name(spark: SparkSession, folder: str) -> DataFrame:
     p = Panel(spark, folder)
     return measures.map_display_name(p.dim_state, measures.prefix_display_names(p.dim_state, LONG_NAME_PREFIX))
@@ -343,6 +349,13 @@ def worst_day_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     return series.worst_day_drilldown(split, series.sarima_forecast(split), p.fact, p.dim_state)
 
 
+def next_month_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """National and regional energy of the thirty days after the data ends, from days with enough reporting states."""
+    p = Panel(spark, folder)
+    known = series.national_regional_series(p.fact, p.dim_state, min_reporting=quality.MIN_REPORTING)
+    return series.forecast_ahead(series.interpolate_gaps(known))
+
+
 def state_trend_slopes(spark: SparkSession, folder: str) -> DataFrame:
     p = Panel(spark, folder)
     filled = series.interpolate_gaps(series.state_series(p.fact, p.dim_state))
@@ -423,6 +436,21 @@ def feed_agreement(spark: SparkSession, folder: str) -> DataFrame:
                                    materialize(p.report_staging, "report-staging"))
 
 
+def restated_values(spark: SparkSession, folder: str) -> DataFrame:
+    """State-days whose published energy was changed later, by either feed."""
+    p = Panel(spark, folder)
+    aliases = p.table("name_aliases")
+    published = restated.history_versions(p.table("history_rows"), aliases, p.table("nonstate_entities"))
+    return restated.restated_values(published.unionByName(restated.report_versions(p.report_parsed, aliases)))
+
+
+def state_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline figures of every state."""
+    p = Panel(spark, folder)
+    pairs = weather.weather_demand_join(p.fact, p.weather_fact, p.dim_state)
+    return scorecard.state_scorecard(p.fact, p.dim_state, p.dim_date, regression.cooling_regression(pairs))
+
+
 def data_gap_periods(spark: SparkSession, folder: str) -> DataFrame:
     p = Panel(spark, folder)
     return followup.data_gap_periods(p.fact, p.dim_state)
