@@ -8,7 +8,8 @@ dimensions, upsert the fact) through ``foreachBatch``.
 
 Every write of a batch is idempotent and keyed by its batch id: staging
 tables are written as a new version per batch, quarantine and
-reconciliation rows and the run-log row go to the batch's own folder, and
+reconciliation rows, names without a state and the run-log row go to the
+batch's own folder, and
 the fact upsert rewrites whole partitions from the same checkpointed rows.
 The run-log row is written last; a batch whose row exists is skipped, so a
 batch replayed after a stop is never applied twice.
@@ -38,15 +39,6 @@ def _version_path(root: str, table: str, version: int) -> str:
     return f"{root}/{table}/v={version}"
 
 
-def last_finished_batch(spark: SparkSession, root: str) -> int | None:
-    """Highest batch id in the run log, or None before the first batch (INITIAL_VERSION after setup only)."""
-    path = f"{root}/run_log"
-    if not warehouse._exists(spark, path):
-        return None
-    row = spark.read.parquet(path).agg(F.max("batch_id").alias("b")).first()
-    return None if row["b"] is None else int(row["b"])
-
-
 def _applied(spark: SparkSession, root: str, batch_id: int) -> bool:
     return warehouse._exists(spark, f"{root}/run_log/batch_id={batch_id}")
 
@@ -108,7 +100,9 @@ def process_batch(spark: SparkSession, root: str, files: DataFrame, batch_id: in
         merged = staging.merge_staging([old, new] if old is not None else [new], key)
         merged.write.mode("overwrite").parquet(_version_path(root, table, batch_id))
 
-    warehouse.check_mapped(new_states, seed, strict=False)
+    unmapped = f"{root}/unmapped/batch_id={batch_id}"
+    staging.unmapped_entities(new_states, seed).write.mode("overwrite").parquet(unmapped)
+    log.warning("%s names without a state, listed in %s", spark.read.parquet(unmapped).count(), unmapped)
     warehouse.load_warehouse(spark, root, new_states, seed, strict=False)
     _write_run_log(spark, root, batch_id, files=counts["total_files"], parsed=counts["parsed_files"],
                    quarantined=counts["total_files"] - counts["parsed_files"], state_rows=new_states.count())

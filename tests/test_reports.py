@@ -4,7 +4,7 @@ from powerpanel.operators import reports
 
 # Made-up landed report files for the tests; names, numbers and layout are invented.
 GOOD = """<html><body><p>Daily report</p><table>
-<tr><td>Power Supply Position in States</td></tr>
+<tr><td>Made-up figures of all States</td></tr>
 <tr><td></td></tr>
 <tr><td>Region</td><td> State </td><td>Max Demand Met (MW)</td><td>Shortage during peak</td>
     <td>Energy Met (MU)</td><td>Energy Shortage (MU)</td></tr>
