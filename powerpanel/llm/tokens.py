@@ -1,8 +1,9 @@
 """Fast token ids of whole texts with a ``tokenizers`` file.
 
 Both kinds of file used here never build a token across the border between a
-visible character and a following space. Texts are therefore cut before each
-single space, and each distinct piece is encoded once and remembered.
+visible character and a following space. Texts are therefore cut there, and
+each distinct piece is encoded once and remembered. Runs of white space stay
+whole, as a token can span spaces, no-break spaces and line ends.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from functools import lru_cache
 
 CACHED_PIECES = 500_000  # about 100 MB; a Python worker keeps at most twice as many
 CACHED_LENGTH = 48
-SPACE_RUNS = re.compile(" *[^ ]+| +")
+SPACE_IN_RUN = re.compile(r"\s ")
+SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 PUNCTUATION = string.punctuation.replace("'", "")  # an apostrophe may begin a token such as 's
 
 
@@ -26,11 +28,8 @@ def read_tokenizer(path: str) -> str:
 
 
 def pieces(text: str) -> list[str]:
-    """``text`` cut before each word's own space; every piece but the first has lost one leading space."""
-    if "  " not in text:
-        return text.split(" ")
-    runs = SPACE_RUNS.findall(text)
-    return ([""] if text[0] == " " else [runs.pop(0)]) + [run[1:] for run in runs]
+    """``text`` cut before each space after a visible character; every piece but the first has lost that space."""
+    return SPACE_AFTER_WORD.split(text) if SPACE_IN_RUN.search(text) else text.split(" ")
 
 
 class PieceEncoder:

@@ -6,12 +6,13 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from powerpanel.llm.bpe import BytePairs, decode, encode
+from powerpanel.llm.tokens import PieceEncoder, read_tokenizer
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Texts made up for the test, with odd white space, a special token's spelling and words of every length.
 TEXTS = ["it's  we'll   don't", "", None, " leading and trailing ", "tab\t and\n new  \n line\x1c\x1d \x85  x", "é à ñ 漢字かな",
          "x<|endoftext|> <|endoftext|>y <|end", "hello" * 900, "a" * 5000, "1234567 $$$ ###\n\n\n", "\x00\x01 ﻿", "🙂👩‍👩‍👧 ok",
-         "same text", "same text"]
+         "Home" + " \u00a0" * 4 + " News", "\u00a0 \u00a0 x \n\u00a0  \u3000 y\u00a0 ", "same text", "same text"]
 
 
 def test_round_trip_equals_the_library(spark):
@@ -26,6 +27,13 @@ def test_round_trip_equals_the_library(spark):
         assert r["text"] == own.decode(ids, skip_special_tokens=False) == text
 
 
+def test_remembered_pieces_equal_the_library():
+    texts = [text or "" for text in TEXTS]
+    own = Tokenizer.from_file(TOKENIZER)
+    for text, ids in zip(texts, PieceEncoder(read_tokenizer(TOKENIZER)).encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == own.encode(text, add_special_tokens=False).ids, text[:30]
+
+
 def test_scan_and_heap_agree():
     coder = BytePairs(open(TOKENIZER, encoding="utf-8").read())
     for word in ("international", "aaaaaaaaaaaaaaaa", "xqzxqz", "therethere"):
