@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import string
+import unicodedata
 from array import array
 from functools import lru_cache
 
@@ -32,6 +33,12 @@ def pieces(text: str) -> list[str]:
     return SPACE_AFTER_WORD.split(text) if SPACE_IN_RUN.search(text) else text.split(" ")
 
 
+@lru_cache(maxsize=10_000)
+def stays_alphanumeric(letter: str) -> bool:
+    """Whether a word's last character still ends in a letter or digit when normalised, not in a mark of its own."""
+    return unicodedata.normalize("NFC", letter).lower()[-1:].isalnum()
+
+
 class PieceEncoder:
     """``encode(texts)`` gives each text's ids as little-endian unsigned 32-bit integers."""
 
@@ -62,9 +69,9 @@ class PieceEncoder:
         cut = [pieces(text) for text in texts]
         heads = self._ids([words[0] for words in cut])
         every = set().union(*(words[1:] for words in cut))
-        # A word and the punctuation after it never share a token, so words are remembered without it.
+        # A letter or digit and the punctuation after it never share a token, so words are remembered without it.
         stems = {piece: stem for piece in every if piece not in self.cache
-                 and (stem := piece.rstrip(PUNCTUATION)) != piece and stem[-1:].isalnum() and "<" not in piece}
+                 and (stem := piece.rstrip(PUNCTUATION)) != piece and stays_alphanumeric(stem[-1:]) and "<" not in piece}
         tails = list({piece[len(stem):] for piece, stem in stems.items()})
         tail_ids = dict(zip(tails, self._ids(tails)))
         self._look_up((every - stems.keys()) | set(stems.values()))

@@ -11,7 +11,8 @@ from powerpanel.llm.token_files import pack_values, read_token_files, unpack_val
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Texts made up for the test.
-TEXTS = ["Plain WORDS here", "", None, "two  spaces ́x", "é à ñ", "x<|endoftext|> y", "word " * 900, "it's 1234", "it's 1234"]
+TEXTS = ["Plain WORDS here", "", None, "two  spaces ́x", "é à ñ", "x<|endoftext|> y", "word " * 900, "x BİLGİ.",
+         "x \u0917\u095c. x \u09b8\u09ae\u09df.", "it's 1234", "it's 1234"]
 
 
 @settings(max_examples=150, deadline=None)
@@ -27,12 +28,12 @@ def test_long_runs_take_few_words():
 
 
 def test_files_hold_documents_in_order(spark, tmp_path):
-    docs = spark.createDataFrame([(900 - 100 * i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, start int")
+    docs = spark.createDataFrame([(100 * (len(TEXTS) - i), t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, start int")
     write_token_files(docs, str(tmp_path / "ids"), TOKENIZER, end_id=1)
     rows, own, start = read_token_files(spark, str(tmp_path / "ids")).orderBy("doc_id").collect(), Tokenizer.from_file(TOKENIZER), 0
     assert len(rows) == len(TEXTS)
     for r in rows:
-        ids = own.encode(TEXTS[9 - r["doc_id"] // 100] or "", add_special_tokens=False).ids + [1]
+        ids = own.encode(TEXTS[len(TEXTS) - r["doc_id"] // 100] or "", add_special_tokens=False).ids + [1]
         assert np.frombuffer(bytes(r["ids"]), "<u4").tolist() == ids
         assert (r["start"], r["n_tokens"]) == (start, len(ids))
         start += len(ids)
