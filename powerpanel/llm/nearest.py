@@ -4,7 +4,8 @@ A table's hash cuts several random projections into cells of equal width, and
 vectors with the same cells share a bucket. A query visits its own bucket and
 then perturbed ones, those first whose cells begin closest to its projections
 and so most likely hold neighbours. Candidates of all tables are merged and
-ranked by their exact inner product.
+ranked by their exact inner product. Queries whose buckets hold too few vectors
+are compared with all of them.
 
 Nearness is the largest inner product. One more component makes all vectors
 equally long, so that their nearest by distance are the largest by product.
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from powerpanel.llm.groups import in_blocks
+from powerpanel.llm.storage import saved
 from powerpanel.llm.vectors import matrix, usable
 
 TABLES = 2
@@ -88,7 +90,8 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = 20, recall: fl
     All vectors are indexed. Only the hashes' width and the number of probes are
     fitted, on the first ``SAMPLE_ROWS`` vectors by a hash of their id, so that
     the sample's own neighbours are found with this ``recall``. In the whole
-    table neighbours are closer than in a sample.
+    table neighbours are closer than in a sample. Every query gets ``nearest``
+    rows, or all candidates if they are fewer.
 
     Returns query_id, rank (from 1), vec_id and score, the inner product in
     double precision; ties go to the smaller vec_id. A query's own vec_id is no
@@ -131,8 +134,18 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = 20, recall: fl
         order = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
         return order[order.groupby("query_id").cumcount() < nearest]
 
-    found = in_blocks(placed(good, False), placed(asked, True), "bucket", "vec_id", BLOCK_ROWS).applyInPandas(rank, schema)
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return merged.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= nearest).select(
-        "query_id", "rank", "vec_id", "score")
+    def ranked(members: DataFrame, visitors: DataFrame) -> DataFrame:
+        found = in_blocks(members, visitors, "bucket", "vec_id", BLOCK_ROWS).applyInPandas(rank, schema)
+        merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return merged.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= nearest).select(
+            "query_id", "rank", "vec_id", "score")
+
+    near = saved(ranked(placed(good, False), placed(asked, True)), "neighbours")
+    full = near.filter(F.col("rank") == nearest).select("query_id")
+    short = saved(asked.join(full, asked["vec_id"] == full["query_id"], "left_anti"), "short-queries")
+    if short.isEmpty():
+        return near
+    one_bucket = F.lit(0).cast("long").alias("bucket")
+    return near.join(full, "query_id", "left_semi").select(near.columns).unionByName(
+        ranked(good.select("*", one_bucket), short.select("*", one_bucket)))

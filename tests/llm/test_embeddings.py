@@ -49,6 +49,21 @@ def test_neighbours_reach_recall(spark):
     assert hits >= 0.9 * 20 * 150 and len(rows) == 20 * 150
 
 
+@pytest.mark.parametrize("n", [21, 2000])
+def test_every_query_gets_all_its_rows(spark, monkeypatch, n):
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 700)
+    x = rng.standard_normal((n, 32))
+    asked = np.vstack([x[:5], 1000 * x[5:10]])  # the last ones are far longer than all indexed vectors
+    df, queries = (spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "vec_id long, embedding array<double>")
+                   for m in (x, asked))
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in nearest.search(df, queries).collect()}
+    assert len(got) == 10 * 20
+    scores = asked @ x.T
+    scores[range(10), range(10)] = -np.inf
+    for q in range(0 if n == 21 else 5, 10):
+        assert [got[q, k] for k in range(1, 21)] == np.argsort(-scores[q])[:20].tolist()
+
+
 def test_few_and_no_rows(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0])], "vec_id long, embedding array<double>")
     assert [(r["vec_id"], r["score"]) for r in nearest.search(few, few.filter("vec_id = 0")).orderBy("rank").collect()] == [(1, 1.0), (2, 1.0)]
