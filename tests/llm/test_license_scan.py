@@ -1,6 +1,7 @@
 """License notices against a brute-force Dice coefficient over all templates."""
 
 import re
+import textwrap
 
 from powerpanel.llm.license_scan import TEMPLATES, scan
 
@@ -34,5 +35,19 @@ def test_notices_equal_brute_force(spark):
     assert got == expected() and len(got) >= 6
 
 
+def test_notices_within_longer_texts(spark):
+    def wrapped(text):
+        return "import os\n# " + "\n# ".join(textwrap.wrap(text, 30)) + "\n" + "".join(f"\nvalue_{i} = {i}" for i in range(99))
+
+    texts = [wrapped(text) for _, text in TEMPLATES] + [
+        "We wrote this tool for our own maps, it is released under the MIT license, and the photos in it are "
+        "licensed under CC BY-SA 4.0, so please name us when you show them to others."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r["doc_id"], r["license"]): (r["score"], r["n_notices"]) for r in scan(docs).collect()}
+    last = len(TEMPLATES)
+    assert got == {(i, name): (1.0, 1) for i, (name, _) in enumerate(TEMPLATES)} | {
+        (last, "MIT"): (1.0, 1), (last, "CC-BY-SA-4.0"): (1.0, 1)}
+
+
 def test_empty_table(spark):
     assert scan(spark.createDataFrame([], "doc_id long, text string")).count() == 0
