@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerpanel.llm import (bpe, embedding_dedup, jaccard_join, language_id, license_scan, nearest, packing, secret_scan,
-                            suffix_dedup, token_files)
+from powerpanel.llm import (bpe, decontaminate, embedding_dedup, jaccard_join, language_id, license_scan, nearest, packing,
+                            secret_scan, source_divergence, suffix_dedup, token_files)
 from powerpanel.session import new_run_folder
 from powerpanel.sources.tables import read_table
 
@@ -96,3 +96,17 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the 200-byte strings that occur more than once, as counts and a digest of the rest."""
     cleaned = suffix_dedup.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with how many of their words stand in runs of ten that also stand in a benchmark item."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = decontaminate.find(docs, read_table(spark, folder, "benchmark"), least=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def source_wording(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in wording, and the terms most typical of each source."""
+    return source_divergence.audit(read_table(spark, folder, "documents"))
