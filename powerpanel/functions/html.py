@@ -9,6 +9,8 @@ to Python.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,11 +20,8 @@ from powerpanel.functions.text import strip_edges, to_measure
 REPORT_NAME_PATTERN = r"(\d{2})\.(\d{2})\.(\d{2})_NLDC_PSP"
 HEADER_ANCHOR = "state"
 
-# Named and numeric character references decoded in cells; &amp; goes last so
-# that "&amp;lt;" stays the literal text "&lt;".
-HTML_ENTITIES = [("&nbsp;", " "), ("&#160;", " "), ("&lt;", "<"), ("&#60;", "<"), ("&gt;", ">"),
-                 ("&#62;", ">"), ("&quot;", '"'), ("&#34;", '"'), ("&apos;", "'"), ("&#39;", "'"),
-                 ("&amp;", "&"), ("&#38;", "&")]
+# A character reference by name or number, other text without "&", or a lone "&".
+_REFERENCE = r"(&(?:[A-Za-z][A-Za-z0-9]*|#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6});|[^&]+|&)"
 
 _TABLE_OPEN = r"(?i)<table[\s>]"
 _ROW = r"(?is)<tr\b[^>]*>(.*?)(?=<tr\b|$)"
@@ -46,10 +45,21 @@ def report_date_from_name(name: Column) -> Column:
     return F.when(name.rlike(REPORT_NAME_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def decode_entities(col: Column) -> Column:
-    for entity, char in HTML_ENTITIES:
-        col = F.replace(col, F.lit(entity), F.lit(char))
-    return col
+def decode_entities(text: Column) -> Column:
+    """``text`` with every character reference of HTML, by name or number, as its character. Unknown ones stay."""
+    names = F.create_map(*[F.lit(part) for name, char in html5.items() if name.endswith(";") for part in (name[:-1], char)])
+
+    def decode(piece: Column) -> Column:
+        body = F.substr(piece, F.lit(2), F.length(piece) - 2)
+        number = F.when(body.rlike("^#[xX]"), F.conv(F.substr(body, F.lit(3)), 16, 10)).otherwise(F.substr(body, F.lit(2))).cast("int")
+        # U+FFFD stands for numbers that are no character.
+        valid = F.when(number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF), number).otherwise(0xFFFD)
+        char = F.decode(F.unhex(F.lpad(F.hex(valid), 8, "0")), "UTF-32")
+        return (F.when(~piece.startswith("&") | (F.length(piece) == 1), piece).when(body.startswith("#"), char)
+                .otherwise(F.coalesce(F.try_element_at(names, body), piece)))
+
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_REFERENCE), 1), decode)
+    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
 
 
 def clean_cell(raw: Column) -> Column:

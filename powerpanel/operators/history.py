@@ -4,16 +4,18 @@ Each input row is one CSV line with every cell as text (``schemas.HISTORY_ROWS``
 Parsing is a narrow projection; the only shuffle is the final one-row-per-key
 aggregation, which combines map-side so a re-sent hot state does not pile up
 in one task. Copies of a line are equal, so they need no step of their own.
+Lines are ordered by one number, so that this is a hash aggregation without a
+sort.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from powerpanel.functions.text import peak_demand, strip_edges, to_measure
 from powerpanel.operators.names import apply_aliases
-from powerpanel.schemas import MEASURES
+from powerpanel.operators.staging import last_row_per_key
 
 STRICT_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
@@ -41,22 +43,21 @@ def _nonstate_names(nonstate: DataFrame) -> DataFrame:
     return nonstate.select(F.col("entity_name").alias("state")).distinct()
 
 
-def last_line_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per key: the row greatest in ``order`` wins whole, NULL measures included.
+def with_line_order(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Adds ``_order``, which ascends by source_file and then line_no, for up to 8 million files of a trillion lines.
 
-    ``max_by`` runs as a hash aggregate with a map-side partial step, so a key
-    with many copies is reduced before the shuffle.
+    The files are numbered by a sort of their names alone.
     """
-    winner = F.max_by(F.struct(*MEASURES), F.struct(*order))
-    return rows.groupBy(*keys).agg(winner.alias("_v")).select(*keys, *[F.col("_v")[m].alias(m) for m in MEASURES])
+    files = source.select("source_file").distinct()
+    files = files.withColumn("_file", F.row_number().over(Window.orderBy("source_file")).cast("long"))
+    return rows.join(files, "source_file").withColumn("_order", F.col("_file") * (1 << 40) + F.col("line_no"))
 
 
 def history_staging(lines: DataFrame, aliases: DataFrame, nonstate: DataFrame) -> DataFrame:
     """Tidy ``(report_date, state)`` rows; unparsable dates rejected, non-state entities set aside."""
     parsed = parse_lines(lines, aliases).filter(F.col("report_date").isNotNull())
     kept = parsed.join(_nonstate_names(nonstate), "state", "left_anti")
-    tidy = last_line_per_key(kept, ["report_date", "state"], ["source_file", "line_no"])
-    return tidy.select("report_date", "state", "energy_met_mu", "energy_shortage_mu", "peak_demand_mw", "peak_met_mw")
+    return last_row_per_key(with_line_order(kept, lines), ["report_date", "state"], "_order")
 
 
 def history_excluded(lines: DataFrame, aliases: DataFrame, nonstate: DataFrame) -> DataFrame:

@@ -50,10 +50,10 @@ def measure_grid(fact: DataFrame, dim_state: DataFrame, dim_date: DataFrame, ent
     hi = span.select("hi")
     # A day d counts for the month contexts whose window end e (the month's last
     # calendar day, or the calendar's last day) satisfies 0 <= e - d < 30: at
-    # most the day's own month and the next one.
+    # most the day's own month and the next two, as 31 January counts until 1 March.
     cand = daily.filter(F.col("_f1").isNotNull()).select(
         entity, "report_date", "_f1",
-        F.explode(F.array(F.col("month"), F.add_months(F.col("month"), 1))).alias("ctx"))
+        F.explode(F.transform(F.sequence(F.lit(0), F.lit(2)), lambda n: F.add_months("month", n))).alias("ctx"))
     cand = cand.withColumn("_one", F.lit(1)).join(F.broadcast(hi.withColumn("_one", F.lit(1))), "_one")
     end = F.least(F.last_day("ctx"), F.col("hi"))
     lag_days = F.datediff(end, F.col("report_date"))

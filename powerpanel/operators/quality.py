@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from powerpanel.functions.numeric import round_half_up
@@ -18,48 +18,51 @@ from powerpanel.schemas import MEASURES
 MIN_REPORTING = 30
 
 
-def _violations(table: str, checks: list[tuple[str, DataFrame]]) -> DataFrame:
-    """One row per named check; each check is a one-row frame holding ``violations``."""
-    parts = [df.select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
-                       F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
-             for name, df in checks]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+def _violations(table: str, counted: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    """One row per check: how many rows of ``table`` break it. ``counted`` has groups of alike rows with their number ``n``.
 
-
-def _rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count("*").alias("violations"))
-
-
-def _duplicates(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows whose non-NULL value of ``cols`` occurs more than once, every such row counted."""
-    nonnull = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-    counts = nonnull.groupBy(*cols).agg(F.count("*").alias("_n")).filter(F.col("_n") > 1)
-    return counts.agg(F.sum("_n").alias("violations"))
+    All checks are sums of one aggregation, so the table is read once.
+    """
+    sums = counted.agg(*[F.coalesce(F.sum(F.when(broken, F.col("n"))), F.lit(0)).alias(name) for name, broken in checks.items()])
+    return sums.select(F.inline(F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
+                                                   F.col(name).alias("violations")) for name in checks])))
+
+
+def _dimension_violations(table: str, dim: DataFrame, unique: dict[str, str]) -> DataFrame:
+    """NULL and repeated values of the columns ``unique``, by the names that the checks call them."""
+    values = dim.select(F.inline(F.array(*[F.struct(F.lit(name).alias("column"), F.col(c).cast("string").alias("value"))
+                                           for c, name in unique.items()])))
+    checks = {}
+    for name in unique.values():
+        own, empty = F.col("column") == name, F.col("value").isNull()
+        checks |= {f"null_{name}": own & empty, f"duplicate_{name}": own & ~empty & (F.col("n") > 1)}
+    return _violations(table, values.groupBy("column", "value").agg(F.count("*").alias("n")), checks)
+
+
+def _fact_violations(table: str, fact: DataFrame, dim_state: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Key, required-column and foreign-key violations. Rows are counted by key before the keys are looked up."""
+    rows = fact.groupBy("report_date", "state_id").agg(F.count("*").alias("n"), F.count_if(F.col("loaded_at").isNull()).alias("unstamped"))
+    dates = dim_date.select(F.col("date_id").alias("report_date")).distinct().withColumn("known_date", F.lit(True))
+    states = dim_state.select("state_id").distinct().withColumn("known_state", F.lit(True))
+    rows = rows.join(dates, "report_date", "left").join(states, "state_id", "left")
+    # Rows without a load time are a second group of the same key, so that all checks sum up ``n``.
+    rows = rows.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("stamps")).withColumn(
+        "n", F.when(F.col("stamps"), F.col("unstamped")).otherwise(F.col("n")))
+    has_date, has_state, keys = F.col("report_date").isNotNull(), F.col("state_id").isNotNull(), ~F.col("stamps")
+    return _violations(table, rows, {
+        "null_key": keys & ~(has_date & has_state), "duplicate_key": keys & has_date & has_state & (F.col("n") > 1),
+        "orphan_date": keys & has_date & F.col("known_date").isNull(),
+        "orphan_state": keys & has_state & F.col("known_state").isNull(), "null_loaded_at": F.col("stamps")})
 
 
 def constraint_violations(dim_state: DataFrame, dim_date: DataFrame, fact: DataFrame,
                           weather_fact: DataFrame) -> DataFrame:
     """Key, uniqueness, required-column and foreign-key violations of the four warehouse tables (16 rows)."""
-    date_ids = dim_date.select(F.col("date_id").alias("report_date")).filter(F.col("report_date").isNotNull())
-    state_ids = dim_state.select("state_id").filter(F.col("state_id").isNotNull())
-    checks = [_violations("dim_state", [
-        ("null_key", _rows(dim_state.filter(F.col("state_id").isNull()))),
-        ("duplicate_key", _duplicates(dim_state, ["state_id"])),
-        ("null_name", _rows(dim_state.filter(F.col("state_name").isNull()))),
-        ("duplicate_name", _duplicates(dim_state, ["state_name"]))]),
-        _violations("dim_date", [
-            ("null_key", _rows(dim_date.filter(F.col("date_id").isNull()))),
-            ("duplicate_key", _duplicates(dim_date, ["date_id"]))])]
-    for name, table in [("fact_state_daily", fact), ("fact_weather_daily", weather_fact)]:
-        checks.append(_violations(name, [
-            ("null_key", _rows(table.filter(F.col("report_date").isNull() | F.col("state_id").isNull()))),
-            ("duplicate_key", _duplicates(table, ["report_date", "state_id"])),
-            ("orphan_date", _rows(table.filter(F.col("report_date").isNotNull())
-                                  .join(date_ids, "report_date", "left_anti"))),
-            ("orphan_state", _rows(table.filter(F.col("state_id").isNotNull())
-                                   .join(state_ids, "state_id", "left_anti"))),
-            ("null_loaded_at", _rows(table.filter(F.col("loaded_at").isNull())))]))
-    return reduce(lambda a, b: a.unionByName(b), checks)
+    return reduce(DataFrame.unionByName, [
+        _dimension_violations("dim_state", dim_state, {"state_id": "key", "state_name": "name"}),
+        _dimension_violations("dim_date", dim_date, {"date_id": "key"}),
+        _fact_violations("fact_state_daily", fact, dim_state, dim_date),
+        _fact_violations("fact_weather_daily", weather_fact, dim_state, dim_date)])
 
 
 def load_summary(fact: DataFrame, dim_state: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from powerpanel.functions import html
+from powerpanel.functions import calendar, html
 from powerpanel.functions.columns import computed
 from powerpanel.functions.text import peak_demand
 from powerpanel.operators.names import apply_aliases, is_national_label, is_rollup_label
@@ -127,11 +127,13 @@ def parse_counts(parsed: DataFrame) -> DataFrame:
     return per_path.agg(F.count("*").alias("total_files"), F.coalesce(F.sum("ok"), F.lit(0)).alias("parsed_files"))
 
 
-def landing_status(files: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+def landing_status(files: DataFrame, start: dt.date | str, end: dt.date | str, systems: list[str] | None = None) -> DataFrame:
     """Per system and date in ``[start, end]``: the landed file, ``xls`` preferred over ``pdf``, or missing.
 
     Only paths and landing times are read. Each system's calendar is generated
     with ``explode(sequence)`` and joined to the candidates on (system, date).
+    ``systems`` are by default all those with landed files. There are no rows
+    if ``start`` lies after ``end``.
     """
     name = html.file_name(F.col("path"))
     exact = r"^(\d{2})\.(\d{2})\.(\d{2})_NLDC_PSP\.(xls|pdf)$"
@@ -146,10 +148,13 @@ def landing_status(files: DataFrame, start: dt.date | str, end: dt.date | str) -
             .agg(F.min_by(F.struct("ext", "path", "modificationTime"),
                           F.struct(F.when(F.col("ext") == "xls", 0).otherwise(1), "modificationTime", "path"))
                  .alias("_b")))
-    systems = listing.select(system_of(F.col("path")).alias("system")).filter(F.col("system") != "").distinct()
-    calendar = systems.select("system", F.explode(F.sequence(F.lit(str(start)).cast("date"),
-                                                             F.lit(str(end)).cast("date"))).alias("report_date"))
-    out = calendar.join(best, ["system", "report_date"], "left")
+    if systems is None:
+        named = listing.select(system_of(F.col("path")).alias("system")).filter(F.col("system") != "").distinct()
+    else:
+        named = files.sparkSession.createDataFrame([(name,) for name in dict.fromkeys(systems)], "system string")
+    first, last = (F.lit(str(day)).cast("date") for day in (start, end))
+    days = named.select("system", F.explode(F.when(first <= last, F.sequence(first, F.greatest(first, last)))).alias("report_date"))
+    out = days.join(best, ["system", "report_date"], "left")
     return out.select("system", "report_date", F.coalesce(F.col("_b.ext"), F.lit("missing")).alias("status"),
                       F.col("_b.path").alias("path"), F.col("_b.modificationTime").alias("landed_at"))
 
@@ -160,10 +165,25 @@ def landing_counts(status: DataFrame) -> DataFrame:
                                         F.count_if(F.col("status") == "missing").alias("missing_dates"))
 
 
-def read_landing_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Scan a landing tree recursively as binary files (path, modificationTime, length, content)."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-            .select("path", "modificationTime", "length", "content"))
+def report_manifest(files: DataFrame, start: dt.date | str, end: dt.date | str, systems: list[str] | None = None) -> DataFrame:
+    """The addresses to try for the report of each system and date in ``[start, end]``, in order, and whether to fetch it.
+
+    ``url_path`` lies below the system's own base address. The spreadsheet is
+    attempt 1 and the PDF attempt 2. A report is fetched until one of them has
+    landed. ``systems`` are by default all those with landed files.
+    """
+    status = landing_status(files, start, end, systems)
+    day = F.col("report_date")
+
+    def address(extension: str) -> Column:
+        name = F.concat(F.date_format(day, "dd.MM.yy"), F.lit(f"_NLDC_PSP.{extension}"))
+        segments = [F.lit("Daily Report"), F.lit("PSP Report"), calendar.fiscal_year(day), F.date_format(day, "MMMM yyyy"), name]
+        # Form encoding writes a space as +, which in a path is a plus sign.
+        return F.concat_ws("/", *[F.replace(F.url_encode(segment), F.lit("+"), F.lit("%20")) for segment in segments])
+
+    attempts = F.posexplode(F.array(address("xls"), address("pdf"))).alias("_place", "url_path")
+    tried = status.select("system", "report_date", (F.col("status") == "missing").alias("to_fetch"), attempts)
+    return tried.select("system", "report_date", (F.col("_place") + 1).alias("attempt"), "url_path", "to_fetch")
 
 
 def log_batch(parsed: DataFrame, recon: DataFrame, quarantine_path: str, recon_path: str) -> None:
@@ -175,4 +195,4 @@ def log_batch(parsed: DataFrame, recon: DataFrame, quarantine_path: str, recon_p
 
 
 __all__ = ["parse_files", "data_rows", "quarantine", "state_rows", "rollup_rows", "reconciliation", "parse_counts",
-           "landing_status", "landing_counts", "read_landing_tree", "log_batch"]
+           "landing_status", "landing_counts", "report_manifest", "log_batch"]

@@ -76,19 +76,19 @@ def state_series(fact: DataFrame, dim_state: DataFrame) -> DataFrame:
 def interpolate_gaps(series: DataFrame, limit: int = FILL_LIMIT) -> DataFrame:
     """Fill the first ``limit`` days of each gap on the line across it; repeat the last value after the end.
 
-    The known neighbours of every row come from two running frames of one
-    window per series (last known before, first known after), so a gap of
-    any length is handled in one sorted pass.
+    The last known value before every row and the first one after it are both
+    running values, one in ascending and one in descending order of days, so
+    the time grows with a series' length and not with its square.
     """
     order = Window.partitionBy("series_key").orderBy("day")
     before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    after = Window.partitionBy("series_key").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known = F.col("value").isNotNull()
     s = series.withColumn("_pos", F.row_number().over(order))
     s = (s.withColumn("_a", F.last("value", ignorenulls=True).over(before))
          .withColumn("_a_pos", F.last(F.when(known, F.col("_pos")), ignorenulls=True).over(before))
-         .withColumn("_b", F.first("value", ignorenulls=True).over(after))
-         .withColumn("_b_pos", F.first(F.when(known, F.col("_pos")), ignorenulls=True).over(after)))
+         .withColumn("_b", F.last("value", ignorenulls=True).over(after))
+         .withColumn("_b_pos", F.last(F.when(known, F.col("_pos")), ignorenulls=True).over(after)))
     k = F.col("_pos") - F.col("_a_pos")
     gap = F.col("_b_pos") - F.col("_a_pos")
     line = F.col("_a") + (F.col("_b") - F.col("_a")) * k / gap

@@ -13,17 +13,22 @@ STATE_KEY = ["report_date", "state"]
 REGION_KEY = ["report_date", "system", "region"]
 
 
+def last_row_per_key(rows: DataFrame, key: list[str], order: str) -> DataFrame:
+    """One row per key: the row greatest in the number ``order`` wins whole, NULL measures included.
+
+    Each measure is a fixed-width value with a fixed-width order, so Spark keeps them in place in a hash table, before
+    and after the shuffle, and sorts nothing.
+    """
+    return rows.groupBy(*key).agg(*[F.max_by(m, order).alias(m) for m in MEASURES])
+
+
 def merge_staging(batches: list[DataFrame], key: list[str]) -> DataFrame:
     """Merge staging batches, oldest first: per key the row of the latest batch that has it wins whole.
 
-    The batches are unioned with their position as a priority and reduced by
-    ``max_by`` per key, a partial-then-final hash aggregation; merging the same
-    rows again changes nothing.
+    Merging the same rows again changes nothing.
     """
     tagged = [b.select(*key, *MEASURES, F.lit(i).alias("_batch")) for i, b in enumerate(batches)]
-    union = reduce(lambda a, b: a.unionByName(b), tagged)
-    winner = F.max_by(F.struct(*MEASURES), F.col("_batch"))
-    return union.groupBy(*key).agg(winner.alias("_v")).select(*key, *[F.col("_v")[m].alias(m) for m in MEASURES])
+    return last_row_per_key(reduce(DataFrame.unionByName, tagged), key, "_batch")
 
 
 def unmapped_entities(staging: DataFrame, seed: DataFrame) -> DataFrame:

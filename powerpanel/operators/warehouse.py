@@ -1,18 +1,18 @@
 """The star schema: state and date dimensions, the daily state fact, upserts and parquet tables.
 
-The fact is stored as parquet partitioned by year; an upsert rewrites only the
-year partitions its new rows touch, old rows of those years included, through
-dynamic partition overwrite.
+The fact is stored in months. An upsert rewrites only the months that its new
+rows touch, old rows of those months included, and all of them count at once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from powerpanel import schemas
 from powerpanel.functions import calendar
@@ -20,11 +20,12 @@ from powerpanel.operators.ordering import global_position
 from powerpanel.operators.staging import unmapped_entities
 from powerpanel.schemas import MEASURES
 from powerpanel.session import checkpoint_root
+from powerpanel.sources.versions import StoredTable
 
 log = logging.getLogger(__name__)
 
 FACT_KEY = ["report_date", "state_id"]
-PARTITION_COL = "report_year"
+MONTH = "report_month"
 
 
 class UnmappedStatesError(RuntimeError):
@@ -119,61 +120,41 @@ def upsert_counts(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
                     F.col("total_rows").cast("bigint")))
 
 
-# --- parquet tables -------------------------------------------------------
+# --- stored tables ---------------------------------------------------------
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest version of the table at ``path``; no rows if nothing was ever loaded."""
+    return StoredTable(spark, path).read(schema)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table at ``path``, or an empty frame of ``schema`` when it was never written."""
-    if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def read_fact(spark: SparkSession, path: str, schema: StructType = schemas.FACT_STATE_DAILY) -> DataFrame:
+    return read_stored(spark, path, schema)
 
 
-def read_fact(spark: SparkSession, path: str, schema=schemas.FACT_STATE_DAILY) -> DataFrame:
-    """The fact without its partition column; no rows if nothing was ever loaded."""
-    return stored_fact(spark, path, schema).select(*[f.name for f in schema.fields])
+def write_dimension(spark: SparkSession, path: str, schema: StructType, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the dimension at ``path`` by what ``build`` makes of its present rows, and read it back."""
+    table = StoredTable(spark, path)
+    table.commit(table.write(build(table.read(schema))))
+    return table.read(schema)
 
 
-def stored_fact(spark: SparkSession, path: str, schema=schemas.FACT_STATE_DAILY) -> DataFrame:
-    """The fact with its partition column, by which reads are pruned."""
-    schema = StructType([*schema.fields, StructField(PARTITION_COL, IntegerType())])
-    if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def write_dimension(df: DataFrame, path: str) -> None:
-    """Write a dimension whole. The new rows are computed and checkpointed first, so a table is never
-    overwritten while its own plan still reads it."""
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
-
-
-def write_fact_partitions(df: DataFrame, path: str) -> None:
-    """Overwrite exactly the year partitions present in ``df``; other years stay on disk."""
-    (df.withColumn(PARTITION_COL, F.year("report_date"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COL).parquet(path))
-
-
-def upsert_fact_table(spark: SparkSession, path: str, new: DataFrame, schema=schemas.FACT_STATE_DAILY,
+def upsert_fact_table(spark: SparkSession, path: str, new: DataFrame, schema: StructType = schemas.FACT_STATE_DAILY,
                       key: list[str] = FACT_KEY) -> dict:
-    """Upsert ``new`` into the partitioned fact at ``path``, rewriting only touched year partitions.
+    """Upsert ``new`` into the fact at ``path``, rewriting only the months that it touches.
 
-    The new rows are checkpointed so the counts, the rewrite and a replay all
-    see one set of rows. Returns inserted and updated key counts.
+    The new rows are checkpointed so the counts and the rewrite see one set of
+    rows. A load that stops on the way leaves the fact as it was. Returns
+    inserted and updated key counts.
     """
     new = new.select(*[f.name for f in schema.fields]).checkpoint(eager=True)
-    years = [r[0] for r in new.select(F.year("report_date")).distinct().collect()]
-    touched = stored_fact(spark, path, schema).filter(F.col(PARTITION_COL).isin(years)).drop(PARTITION_COL)
+    month = F.date_format("report_date", "yyyy-MM")
+    months = [row[0] for row in new.select(month).distinct().collect()]
+    if not months:
+        return {"inserted": 0, "updated": 0}
+    table = StoredTable(spark, path)
+    touched = table.read(schema, months)
     counts = upsert_counts(touched, new, key).first()
-    rewritten = upsert(touched, new, key).checkpoint(eager=True)
-    write_fact_partitions(rewritten, path)
+    table.commit(table.write_by(upsert(touched, new, key).withColumn(MONTH, month), MONTH, months))
     return {"inserted": counts["inserted"], "updated": counts["updated"]}
 
 
@@ -190,11 +171,8 @@ def load_warehouse(spark: SparkSession, root: str, staging: DataFrame, seed: Dat
     check_mapped(staging, seed, strict)
     checkpoint_root(spark)
     root = root.rstrip("/")
-    dim_state = build_dim_state(seed, read_or_empty(spark, f"{root}/dim_state", schemas.DIM_STATE))
-    write_dimension(dim_state, f"{root}/dim_state")
-    dim_state = spark.read.parquet(f"{root}/dim_state")
-    stored_dates = read_or_empty(spark, f"{root}/dim_date", schemas.DIM_DATE)
-    write_dimension(build_dim_date(staging, stored_dates), f"{root}/dim_date")
+    dim_state = write_dimension(spark, f"{root}/dim_state", schemas.DIM_STATE, lambda stored: build_dim_state(seed, stored))
+    write_dimension(spark, f"{root}/dim_date", schemas.DIM_DATE, lambda stored: build_dim_date(staging, stored))
     counts = upsert_fact_table(spark, f"{root}/fact_state_daily", fact_rows(staging, dim_state, loaded_at))
     upserted = counts["inserted"] + counts["updated"]
     log.warning("fact upsert: %s inserted, %s updated", counts["inserted"], counts["updated"])

@@ -13,10 +13,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from powerpanel import schemas
 from powerpanel.operators import (analytics, fiscal, followup, history, measures, quality, regression, reports, restated, runs,
                                   scorecard, series, staging, warehouse, weather)
 from powerpanel.plans.panel import Panel
 from powerpanel.session import materialize, new_run_folder
+from powerpanel.sources.csv_files import CSV, CSV_SOURCE, read_history_csv, read_staging_csv, write_staging_csv
+from powerpanel.sources.landing import read_landing_tree
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +36,32 @@ def history_backfill_load(spark: SparkSession, folder: str) -> DataFrame:
     """Write the tidy history rows to state staging, log their profile and read them back."""
     p = Panel(spark, folder)
     tidy = materialize(p.history_staging, "state-staging")
-    log.warning("history ingest: %s", history.ingest_profile(tidy, p.history_excluded).first().asDict())
+    log_profile(tidy, p.history_excluded)
     return tidy
 
 
+def history_files_load(spark: SparkSession, exports: str, aliases: DataFrame, nonstate: DataFrame, seed: DataFrame) -> DataFrame:
+    """Load a new warehouse from the history CSV files at ``exports``, by way of CSV staging, and read its fact back.
+
+    Tidy and excluded rows are written as CSV files that people can open. The
+    fact is loaded from the written files, so it holds what they show.
+    """
+    run = new_run_folder(spark, "history-files")
+    lines = read_history_csv(spark, exports)
+    write_staging_csv(history.history_staging(lines, aliases, nonstate), f"{run}/state_staging")
+    history.history_excluded(lines, aliases, nonstate).write.options(**CSV).csv(f"{run}/excluded")
+    tidy = read_staging_csv(spark, f"{run}/state_staging")
+    log_profile(tidy, spark.read.schema(schemas.HISTORY_EXCLUDED).options(**CSV_SOURCE).csv(f"{run}/excluded"))
+    warehouse.load_warehouse(spark, f"{run}/warehouse", tidy, seed, strict=False)
+    return warehouse.read_fact(spark, f"{run}/warehouse/fact_state_daily").drop("loaded_at")
+
+
+def log_profile(tidy: DataFrame, excluded: DataFrame) -> None:
+    """Log the ingest profile. Of the states only their number is logged."""
+    profile = history.ingest_profile(tidy, excluded).drop("states").first().asDict()
+    log.warning("history ingest: %s", ", ".join(f"{name} {value}" for name, value in profile.items()))
+
+
 def history_excluded_rows(spark: SparkSession, folder: str) -> DataFrame:
     return Panel(spark, folder).history_excluded
 
@@ -49,15 +74,26 @@ def ingest_profile(spark: SparkSession, folder: str) -> DataFrame:
 # --- report feed -----------------------------------------------------------
 
 def report_batch_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the landed files once; write state and roll-up staging, bad files and totals that don't reconcile."""
+    """Parse the landed files that table report_files lists."""
     p = Panel(spark, folder)
-    parsed = materialize(p.report_parsed, "parsed-reports")
+    return parse_report_batch(p.table("report_files"), p.table("name_aliases"))
+
+
+def report_tree_parse(spark: SparkSession, landing_root: str, aliases: DataFrame, names: str = "*", since: str | None = None) -> DataFrame:
+    """Parse the report files below ``landing_root``, whose paths hold landing/psp/<system>/."""
+    return parse_report_batch(read_landing_tree(spark, landing_root, names, since), aliases)
+
+
+def parse_report_batch(files: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Parse ``files`` once; write state and roll-up staging, bad files and totals that don't reconcile."""
+    spark = files.sparkSession
+    parsed = materialize(reports.parse_files(files), "parsed-reports")
     run = new_run_folder(spark, "report-batch")
     reports.quarantine(parsed).write.parquet(f"{run}/quarantine")
     reports.reconciliation(parsed).write.parquet(f"{run}/reconciliation")
     reports.rollup_rows(parsed).write.parquet(f"{run}/region_staging")
     reports.log_batch(parsed, spark.read.parquet(f"{run}/reconciliation"), f"{run}/quarantine", f"{run}/reconciliation")
-    return materialize(reports.state_rows(parsed, p.table("name_aliases")), "state-staging")
+    return materialize(reports.state_rows(parsed, aliases), "state-staging")
 
 
 def report_rollup_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,6 +122,11 @@ def report_landing_status(spark: SparkSession, folder: str) -> DataFrame:
     return status
 
 
+def report_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses to try for every system's daily report."""
+    return reports.report_manifest(Panel(spark, folder).table("report_files"), LANDING_START, LANDING_END)
+
+
 def state_staging_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge both feeds into state staging, and the roll-up rows into region staging, each written anew."""
     p = Panel(spark, folder)

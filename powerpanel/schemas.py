@@ -18,7 +18,7 @@ HISTORY_ROWS = _struct(
     ("drawl_schedule", StringType()), ("od_ud", StringType()), ("max_od", StringType()),
     ("energy_shortage", StringType()))
 
-# Header cells of the nine-column history CSV export, in file order.
+# Headings of the history CSV export, in file order; its cells are those of HISTORY_ROWS from date_str on.
 HISTORY_CSV_COLUMNS = ["Date", "State", "Max Demand Met", "Shortage During Peak", "Energy Met", "Drawl Schedule",
                        "OD(+) / UD(-)", "Max OD", "Energy Shortage"]
 
@@ -29,6 +29,9 @@ STATE_STAGING = _struct(("report_date", DateType()), ("state", StringType()), *[
 REGION_STAGING = _struct(("report_date", DateType()), ("system", StringType()), ("region", StringType()),
                          *[(m, MEASURE) for m in MEASURES])
 
+HISTORY_EXCLUDED = _struct(("source_file", StringType()), ("line_no", LongType()), ("report_date", DateType()),
+                           ("state", StringType()), ("energy_met_mu", MEASURE))
+
 DIM_STATE = _struct(("state_id", LongType()), ("state_name", StringType()), ("region_code", StringType()),
                     ("is_ut", BooleanType()))
 DIM_DATE = _struct(("date_id", DateType()), ("year", IntegerType()), ("month", IntegerType()), ("day", IntegerType()),

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from powerpanel import schemas
-
 # Raw inputs of the panel jobs, one parquet file per table in an input folder.
 RAW_TABLES = ["state_seed", "name_aliases", "nonstate_entities", "history_rows", "report_files",
               "weather_cities", "weather_payloads", "feed_runs"]
@@ -14,37 +12,3 @@ RAW_TABLES = ["state_seed", "name_aliases", "nonstate_entities", "history_rows",
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet`` as a DataFrame; columns are pruned and filters pushed at the scan."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """History CSV exports (nine text columns and a header) as history lines.
-
-    Every cell is read as text with an explicit schema, so nothing is inferred
-    and no value is coerced at the scan. A CSV carries no line number, so
-    ``line_no`` orders lines within a file by the split they came from and
-    their position in it, taken at the scan before any shuffle.
-    """
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    csv_schema = StructType([StructField(c, StringType(), True) for c in schemas.HISTORY_CSV_COLUMNS])
-    raw = (spark.read.schema(csv_schema).option("header", "true").option("mode", "PERMISSIVE")
-           .option("enforceSchema", "true").csv(path))
-    raw = raw.select("*", F.col("_metadata.file_path").alias("source_file"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_mid"))
-    cells = dict(zip(["date_str", "state", "max_demand_met", "shortage_during_peak", "energy_met", "drawl_schedule",
-                      "od_ud", "max_od", "energy_shortage"], schemas.HISTORY_CSV_COLUMNS))
-    # Line numbers without sending a file through one task: rows are numbered
-    # within each split (bounded by maxPartitionBytes), and each split is
-    # offset by the row count of the earlier splits of its file, a table with
-    # one row per split.
-    from pyspark.sql import Window
-    splits = raw.groupBy("source_file", "_block").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("source_file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("source_file", "_block").orderBy("_mid")
-    numbered = raw.join(F.broadcast(offsets), ["source_file", "_block"])
-    return numbered.select("source_file",
-                           (F.col("_off") + F.row_number().over(within) + 1).cast("bigint").alias("line_no"),
-                           *[F.col(f"`{src}`").alias(dst) for dst, src in cells.items()])

@@ -1,18 +1,18 @@
 """Daily entry point: newly landed report files as a restartable Structured Streaming job.
 
-The landing tree is read with the ``binaryFile`` streaming source, which
-lists new files oldest first and remembers which paths it has seen, so a
-file landing twice is processed once. Each micro-batch runs the batch
-operators (quarantine, parse, reconcile, merge staging, extend the
-dimensions, upsert the fact) through ``foreachBatch``.
-
-Every write of a batch is idempotent and keyed by its batch id: staging
-tables are written as a new version per batch, quarantine and
-reconciliation rows, names without a state and the run-log row go to the
-batch's own folder, and
-the fact upsert rewrites whole partitions from the same checkpointed rows.
-The run-log row is written last; a batch whose row exists is skipped, so a
-batch replayed after a stop is never applied twice.
+New files arrive as rows of path, landing time and content, for example from a
+landing tree. Each micro-batch runs the batch operators (quarantine, parse,
+reconcile, stage, extend the dimensions, upsert the fact) through
+``foreachBatch``.
+
+Staging is a table of changes: a batch adds its own rows as a part, and the
+newest part with a key has its row. Ten parts of like size become one larger
+part, so a row is written again only a few times, however long the stream runs.
+The fact is rewritten in the months that a batch touches.
+
+A batch may stop anywhere and run again. Its parts have its batch id as name and
+count from one moment to the next, and its other rows go to the batch's own
+folders. The run-log row is written last; a batch whose row exists is skipped.
 """
 
 from __future__ import annotations
@@ -22,58 +22,83 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from powerpanel import schemas
 from powerpanel.operators import reports, staging, warehouse
 from powerpanel.session import checkpoint_root
+from powerpanel.sources.versions import StoredTable
 
 log = logging.getLogger(__name__)
 
-INITIAL_VERSION = -1
+HISTORY = -1  # the batch id of the history that a stream starts from
 # Files that land late keep old modification times; none is too old to load.
 MAX_FILE_AGE = "36500d"
 FILES_PER_BATCH = 50
-
-
-def _version_path(root: str, table: str, version: int) -> str:
-    return f"{root}/{table}/v={version}"
+PARTS_TO_MERGE = 10
 
 
 def _applied(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return warehouse._exists(spark, f"{root}/run_log/batch_id={batch_id}")
+    return bool(StoredTable(spark, f"{root}/run_log/{batch_id}").parts)
 
 
 def initialize(spark: SparkSession, root: str, history_staging: DataFrame, seed: DataFrame) -> None:
-    """Load the history staging into the warehouse once and record it as staging version -1.
+    """Load the history staging into the warehouse once, as the oldest part of staging.
 
-    Safe to repeat: the fact upsert is idempotent, and the staging version is
-    written last, so an interrupted setup runs again whole.
+    Safe to repeat: the run-log row is written last, so an interrupted setup runs again whole.
     """
     root = root.rstrip("/")
-    if warehouse._exists(spark, f"{root}/run_log/batch_id={INITIAL_VERSION}"):
+    if _applied(spark, root, HISTORY):
         return
-    history_staging = history_staging.checkpoint(eager=True)
-    warehouse.load_warehouse(spark, root, history_staging, seed, strict=False)
-    history_staging.write.mode("overwrite").parquet(_version_path(root, "state_staging", INITIAL_VERSION))
-    _write_run_log(spark, root, INITIAL_VERSION, files=0, parsed=0, quarantined=0, state_rows=None)
+    add_changes(StoredTable(spark, f"{root}/state_staging"), history_staging, staging.STATE_KEY, HISTORY)
+    warehouse.load_warehouse(spark, root, read_staging(spark, root), seed, strict=False)
+    _write_run_log(spark, root, HISTORY, files=0, parsed=0, quarantined=0, state_rows=None)
 
 
 def _write_run_log(spark: SparkSession, root: str, batch_id: int, files: int, parsed: int, quarantined: int,
                    state_rows: int | None) -> None:
-    row = spark.createDataFrame([(files, parsed, quarantined, state_rows)],
-                                "files bigint, parsed bigint, quarantined bigint, state_rows bigint")
-    (row.withColumn("finished_at", F.current_timestamp())
-     .write.mode("overwrite").parquet(f"{root}/run_log/batch_id={batch_id}"))
+    row = spark.createDataFrame([(batch_id, files, parsed, quarantined, state_rows)],
+                                "batch_id bigint, files bigint, parsed bigint, quarantined bigint, state_rows bigint")
+    own = StoredTable(spark, f"{root}/run_log/{batch_id}")  # so that a row costs the same however many there are
+    own.commit(own.write(row.withColumn("finished_at", F.current_timestamp())))
+
+
+def read_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each batch that was applied, and -1 for the history."""
+    rows = spark.read.parquet(f"{root.rstrip('/')}/run_log/*/data/*")
+    return rows.groupBy("batch_id").agg(*[F.max_by(c, "finished_at").alias(c) for c in rows.columns if c != "batch_id"])
+
+
+def _part(name: str) -> tuple[int, int]:
+    """The last batch of a part of changes, and how often its rows were merged."""
+    batch_id, merges = name.split("_")
+    return int(batch_id), int(merges)
+
+
+def changes(table: StoredTable, key: list[str], names: list[str] | None = None) -> DataFrame:
+    """The newest row of each key in the parts ``names``, or in all."""
+    parts = sorted(names or table.parts, key=_part)
+    return staging.merge_staging([table.read(_staging_schema(key), [name]) for name in parts] or [table.read(_staging_schema(key))], key)
 
 
-def _previous_version(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame | None:
-    done = spark.read.parquet(f"{root}/run_log").filter(F.col("batch_id") < batch_id)
-    versions = sorted((r["batch_id"] for r in done.select("batch_id").collect()), reverse=True)
-    for version in versions:
-        path = _version_path(root, table, version)
-        if warehouse._exists(spark, path):
-            return spark.read.parquet(path)
-    return None
+def _staging_schema(key: list[str]) -> StructType:
+    return schemas.STATE_STAGING if key == staging.STATE_KEY else schemas.REGION_STAGING
+
+
+def add_changes(table: StoredTable, rows: DataFrame, key: list[str], batch_id: int) -> None:
+    """Add the rows of a batch as a part. The history is never merged, as it is larger than all that follows."""
+    table.commit(table.write(rows, f"{batch_id}_0"))
+    merges = 0
+    while len(alike := [name for name in table.parts if _part(name)[1] == merges and _part(name)[0] != HISTORY]) >= PARTS_TO_MERGE:
+        newest = max(_part(name)[0] for name in alike)
+        table.commit(table.write(changes(table, key, alike), f"{newest}_{merges + 1}"), drop=alike)
+        merges += 1
+
+
+def read_staging(spark: SparkSession, root: str, table: str = "state_staging") -> DataFrame:
+    """Table state_staging or region_staging as the stream has left it."""
+    key = staging.STATE_KEY if table == "state_staging" else staging.REGION_KEY
+    return changes(StoredTable(spark, f"{root.rstrip('/')}/{table}"), key)
 
 
 def process_batch(spark: SparkSession, root: str, files: DataFrame, batch_id: int, aliases: DataFrame,
@@ -94,11 +119,8 @@ def process_batch(spark: SparkSession, root: str, files: DataFrame, batch_id: in
     reports.log_batch(parsed, spark.read.parquet(recon_path), f"{root}/quarantine/batch_id={batch_id}", recon_path)
 
     new_states = reports.state_rows(parsed, aliases).checkpoint(eager=True)
-    for table, new, key in (("state_staging", new_states, staging.STATE_KEY),
-                            ("region_staging", reports.rollup_rows(parsed), staging.REGION_KEY)):
-        old = _previous_version(spark, root, table, batch_id)
-        merged = staging.merge_staging([old, new] if old is not None else [new], key)
-        merged.write.mode("overwrite").parquet(_version_path(root, table, batch_id))
+    add_changes(StoredTable(spark, f"{root}/state_staging"), new_states, staging.STATE_KEY, batch_id)
+    add_changes(StoredTable(spark, f"{root}/region_staging"), reports.rollup_rows(parsed), staging.REGION_KEY, batch_id)
 
     unmapped = f"{root}/unmapped/batch_id={batch_id}"
     staging.unmapped_entities(new_states, seed).write.mode("overwrite").parquet(unmapped)
@@ -108,28 +130,29 @@ def process_batch(spark: SparkSession, root: str, files: DataFrame, batch_id: in
                    quarantined=counts["total_files"] - counts["parsed_files"], state_rows=new_states.count())
 
 
-def start_report_stream(spark: SparkSession, landing_root: str, root: str, aliases: DataFrame, seed: DataFrame,
-                        files_per_batch: int = FILES_PER_BATCH, available_now: bool = True,
+def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Files as they land below ``landing_root``, oldest first, each path once."""
+    return (spark.readStream.format("binaryFile").schema(schemas.LANDED_FILES)
+            .options(recursiveFileLookup="true", maxFilesPerTrigger=files_per_batch, latestFirst="false", maxFileAge=MAX_FILE_AGE)
+            .load(landing_root))
+
+
+def start_report_stream(files: DataFrame, root: str, aliases: DataFrame, seed: DataFrame, available_now: bool = True,
                         checkpoint: str | None = None) -> StreamingQuery:
-    """Start the stream of landed report files into the warehouse at ``root``.
+    """Start the stream of landed ``files`` into the warehouse at ``root``.
 
     Progress is kept in ``checkpoint`` (default ``<root>/_stream``); starting
     again with the same folders resumes after the last finished batch. With
     ``available_now`` the query processes what has landed and stops, which
     suits a daily scheduled run; otherwise it keeps polling.
     """
+    spark, root = files.sparkSession, root.rstrip("/")
     checkpoint_root(spark)
-    root = root.rstrip("/")
-    source = (spark.readStream.format("binaryFile").schema(schemas.LANDED_FILES)
-              .option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false")
-              .option("maxFileAge", MAX_FILE_AGE)
-              .load(landing_root))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         process_batch(spark, root, batch, batch_id, aliases, seed)
 
-    writer = (source.writeStream.foreachBatch(each_batch)
+    writer = (files.writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint or f"{root}/_stream"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -51,3 +51,21 @@ def test_newest_batch_wins_in_the_merge(spark):
     got = {r.state: r for r in staging.merge_staging([old, new], staging.STATE_KEY).collect()}
     assert got["A"].energy_met_mu is None and got["A"].energy_shortage_mu == Decimal(3)
     assert got["B"].energy_met_mu == Decimal(2)
+
+
+def test_merges_aggregate_without_a_sort(spark):
+    lines = _lines(spark, [("a.csv", 2, "2021-04-01", "Gamma", "1", "1", "1", "1")])
+    tidy = history.history_staging(lines, _aliases(spark), _nonstate(spark))
+    for df in (tidy, staging.merge_staging([tidy, tidy], staging.STATE_KEY)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert " HashAggregate(keys=[report_date" in plan and "SortAggregate(key=[report_date" not in plan
+
+
+def test_profile_of_an_ingest(spark):
+    lines = _lines(spark, [("a.csv", 2, "2021-04-01", "Gamma", "1", "1", "", "1"), ("a.csv", 3, "2021-04-03", "Beta", "", "1", "2", "1"),
+                           ("a.csv", 4, "2021-04-02", "Bulk Buyer Ltd", "10", "0", "2", "0")])
+    row = history.ingest_profile(history.history_staging(lines, _aliases(spark), _nonstate(spark)),
+                                 history.history_excluded(lines, _aliases(spark), _nonstate(spark))).first().asDict()
+    assert {k: str(v) for k, v in row.items()} == {k: str(v) for k, v in {
+        "rows": 2, "min_date": "2021-04-01", "max_date": "2021-04-03", "n_states": 2, "states": ["Beta", "Gamma"], "null_energy_met": 1,
+        "null_energy_shortage": 0, "null_peak_demand": 1, "null_peak_met": 1, "excluded_rows": 1, "excluded_names": ["Bulk Buyer Ltd"]}.items()}

@@ -132,3 +132,37 @@ def test_display_names_lose_the_prefix_only_at_the_start(spark):
     dim = spark.createDataFrame([(1, "United Ash", "NR", False), (2, "Birch United ", "NR", False)], schemas.DIM_STATE)
     short = measures.map_display_name(dim, measures.prefix_display_names(dim, "United "))
     assert sorted(values(short)) == [("Birch United ", "Birch United "), ("United Ash", "Ash")]
+
+
+def test_every_broken_rule_is_counted(spark):
+    states = spark.createDataFrame([(1, "Ash"), (1, "Birch"), (2, "Birch"), (None, "Cedar"), (None, None)], "state_id long, state_name string")
+    dates = spark.createDataFrame([(dt.date(2024, 1, d) if d else None,) for d in (1, 2, 2, None)], "date_id date")
+    day, late = dt.date(2024, 1, 1), dt.date(2025, 1, 1)
+    rows = [(day, 1, LOADED), (day, 1, None), (day, 1, None), (late, 1, LOADED), (day, 9, LOADED), (None, 9, None), (day, None, LOADED),
+            (late, 9, LOADED)]
+    fact = spark.createDataFrame(rows, "report_date date, state_id long, loaded_at timestamp")
+    got = quality.constraint_violations(states, dates, fact, fact.limit(0)).collect()
+    assert {(r.table_name, r.constraint_name): r.violations for r in got} == {
+        ("dim_state", "null_key"): 2, ("dim_state", "duplicate_key"): 2, ("dim_state", "null_name"): 1, ("dim_state", "duplicate_name"): 2,
+        ("dim_date", "null_key"): 1, ("dim_date", "duplicate_key"): 2,
+        ("fact_state_daily", "null_key"): 2, ("fact_state_daily", "duplicate_key"): 3, ("fact_state_daily", "orphan_date"): 2,
+        ("fact_state_daily", "orphan_state"): 3, ("fact_state_daily", "null_loaded_at"): 3,
+        **{("fact_weather_daily", name): 0 for name in ("null_key", "duplicate_key", "orphan_date", "orphan_state", "null_loaded_at")}}
+    assert len(got) == 16
+
+
+def test_the_rolling_average_reaches_back_over_a_short_february(spark, states):
+    fact = fact_of(spark, [("2023-01-30", 1, 100), ("2023-01-31", 1, 10), ("2023-03-01", 1, 20)])
+    grid = measures.measure_grid(fact, states, calendar_of(fact), "region_code", min_reporting=1)
+    got = {str(r.month): r.rolling_avg_mu for r in grid.filter("region_code = 'NR'").collect()}
+    assert got["2023-03-01"] == 15.0 and got["2023-01-01"] == 55.0
+
+
+def test_the_dashboard_table_has_names_calendar_and_temperature(spark, states):
+    fact = fact_of(spark, [("2024-01-06", 1, 10, 1, 5, 4), ("2024-01-06", 3)])
+    weather = spark.createDataFrame([(dt.date(2024, 1, 6), 1, Decimal("21.5"))], "report_date date, state_id long, tmean_c decimal(18,3)")
+    rows = {r.state_name: r for r in quality.dashboard_daily(fact, states, calendar_of(fact), weather, min_reporting=1).collect()}
+    ash, cedar = rows["Ash"], rows["Cedar"]
+    assert (ash.region_code, float(ash.energy_met_mu), float(ash.tmean_c), ash.is_weekend, ash.season, ash.fin_year) == (
+        "NR", 10.0, 21.5, True, "Winter", "2023-2024")
+    assert (ash.states_reporting_energy, ash.is_complete_day, cedar.tmean_c, cedar.energy_met_mu) == (1, True, None, None)

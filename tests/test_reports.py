@@ -1,6 +1,10 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from powerpanel.functions import html
 from powerpanel.operators import reports
+from powerpanel.plans import jobs
 
 # Made-up landed report files for the tests; names, numbers and layout are invented.
 GOOD = """<html><body><p>Daily report</p><table>
@@ -80,3 +84,35 @@ def test_landing_status_prefers_the_spreadsheet(spark):
     got = {r.report_date.day: r.status for r in status.collect()}
     assert got[1] == "xls" and got[5] == "pdf" and got[7] == "missing"
     assert len(got) == 7
+
+
+def test_manifest_lists_the_spreadsheet_before_the_pdf(spark):
+    base = "landing/psp/grid-a/2024-2025/March 2025/"
+    files = spark.createDataFrame([(base + "31.03.25_NLDC_PSP.pdf", dt.datetime(2025, 4, 2)), (base + "notice_1.xls", dt.datetime(2025, 4, 2))],
+                                  "path string, modificationTime timestamp")
+    rows = [(str(r.report_date), r.attempt, r.url_path, r.to_fetch) for r in
+            reports.report_manifest(files, "2025-03-31", "2025-04-01").orderBy("report_date", "attempt").collect()]
+    march, april = "Daily%20Report/PSP%20Report/2024-2025/March%202025", "Daily%20Report/PSP%20Report/2025-2026/April%202025"
+    assert rows == [("2025-03-31", 1, f"{march}/31.03.25_NLDC_PSP.xls", False), ("2025-03-31", 2, f"{march}/31.03.25_NLDC_PSP.pdf", False),
+                    ("2025-04-01", 1, f"{april}/01.04.25_NLDC_PSP.xls", True), ("2025-04-01", 2, f"{april}/01.04.25_NLDC_PSP.pdf", True)]
+    assert reports.report_manifest(files, "2025-04-02", "2025-04-01").count() == 0
+    assert {r.system for r in reports.report_manifest(files, "2025-04-01", "2025-04-01", ["grid-b", "grid-b"]).collect()} == {"grid-b"}
+
+
+def test_character_references_are_decoded(spark):
+    cells = {"Jamm&uacute; &amp; K&#233;r&#xE4;l&#X1F600;": "Jammú & Kérä" + "l😀", "A&B & C&;": "A&B & C&;", "&amp;lt;": "&lt;",
+             "&nosuchname; &#0;&#xD800;": "&nosuchname; ��", "&NotEqualTilde;": "≂̸", "plain": "plain"}
+    df = spark.createDataFrame([(c,) for c in cells], "cell string").select("cell", html.decode_entities(F.col("cell")).alias("text"))
+    assert dict(df.collect()) == cells
+
+
+def test_a_landing_tree_is_parsed(spark, tmp_path):
+    folder = tmp_path / "landing" / "psp" / "grid-a" / "2024-2025" / "January 2025"
+    (folder / "revised").mkdir(parents=True)
+    (folder / "01.01.25_NLDC_PSP.xls").write_text(GOOD)
+    (folder / "revised" / "02.01.25_NLDC_PSP.xls").write_text(REORDERED)
+    (folder / "02.01.25_NLDC_PSP.pdf").write_bytes(b"%PDF-1.4")
+    aliases = spark.createDataFrame([("report", "Old Delta", "Delta")], "source string, alias string, canonical string")
+    rows = jobs.report_tree_parse(spark, str(tmp_path), aliases, names="*.xls").collect()
+    assert sorted((str(r.report_date), r.state, float(r.energy_met_mu)) for r in rows) == [
+        ("2025-01-01", "Alpha & Beta", 25.5), ("2025-01-01", "Gamma", 14.5), ("2025-01-02", "Delta", 20.0), ("2025-01-02", "Gamma", 30.0)]

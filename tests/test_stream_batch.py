@@ -1,8 +1,11 @@
 """One micro-batch of a made-up report file, applied twice to a warehouse without history."""
 
 import datetime as dt
+from decimal import Decimal
 
 from powerpanel import schemas
+from powerpanel.operators import staging
+from powerpanel.sources.versions import StoredTable
 from powerpanel.streaming import report_stream
 
 PAGE = b"""<table><tr><td>State</td><td>Energy Met</td></tr><tr><td>Gamma</td><td>30</td></tr>
@@ -21,3 +24,19 @@ def test_batch_records_unmapped_names_and_applies_once(spark, tmp_path):
         report_stream.process_batch(spark, root, files, 0, aliases, seed)
     assert [tuple(r) for r in spark.read.parquet(f"{root}/unmapped/batch_id=0").collect()] == [("Unheard Of", 1)]
     assert [(r["report_date"], r["energy_met_mu"]) for r in report_stream.read_fact(spark, root).collect()] == [(dt.date(2025, 1, 1), 30)]
+
+
+def test_changes_are_merged_in_parts_of_like_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(report_stream, "PARTS_TO_MERGE", 3)
+    path = str(tmp_path / "state_staging")
+
+    def rows(batch):
+        days = [dt.date(2025, 1, 1 + batch), dt.date(2025, 1, 2 + batch)]
+        return spark.createDataFrame([(day, "Gamma", Decimal(batch), None, None, None) for day in days], schemas.STATE_STAGING)
+
+    report_stream.add_changes(StoredTable(spark, path), rows(0), staging.STATE_KEY, report_stream.HISTORY)
+    for batch in [1, 2, 2, 3, 4]:  # the second batch runs again
+        report_stream.add_changes(StoredTable(spark, path), rows(batch), staging.STATE_KEY, batch)
+    assert sorted(StoredTable(spark, path).parts) == ["-1_0", "3_1", "4_0"]
+    got = report_stream.read_staging(spark, str(tmp_path)).orderBy("report_date").collect()
+    assert [(r.report_date.day, int(r.energy_met_mu)) for r in got] == [(1, 0), (2, 1), (3, 2), (4, 3), (5, 4), (6, 4)]

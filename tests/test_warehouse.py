@@ -3,7 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
+from powerpanel import schemas
 from powerpanel.operators import warehouse
+from powerpanel.sources.versions import StoredTable
 
 
 def staging(spark, rows):
@@ -25,3 +29,47 @@ def test_an_empty_load_leaves_a_usable_warehouse(spark, tmp_path):
     fact = warehouse.read_fact(spark, f"{root}/fact_state_daily").collect()
     assert sorted((str(r["report_date"]), r["state_id"], int(r["energy_met_mu"])) for r in fact) == [
         ("2023-12-31", 1, 5), ("2024-01-01", 1, 6), ("2024-01-01", 2, 9), ("2024-01-02", 2, 1)]
+
+
+def facts(spark, rows):
+    return spark.createDataFrame([(dt.date.fromisoformat(d), i, *[Decimal(v)] * 4, dt.datetime(2025, 1, 1)) for d, i, v in rows],
+                                 schemas.FACT_STATE_DAILY)
+
+
+def test_a_load_that_stops_before_its_commit_is_repeated_without_loss(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "fact")
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoints"))
+    old = facts(spark, [("2024-01-05", 1, 10), ("2024-01-06", 1, 11), ("2024-02-01", 1, 12)])
+    new = facts(spark, [("2024-01-06", 1, 20), ("2024-01-07", 2, 21)])
+    warehouse.upsert_fact_table(spark, path, old)
+
+    def values():
+        return sorted((str(r.report_date), r.state_id, int(r.energy_met_mu)) for r in warehouse.read_fact(spark, path).collect())
+
+    before = values()
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            warehouse.upsert_fact_table(spark, path, new)
+    assert values() == before and len(before) == 3
+    (tmp_path / "fact" / "_versions" / "0000000002").write_text('{"2024-01": "da')  # a stop while the version was written
+    assert values() == before
+    assert warehouse.upsert_fact_table(spark, path, new) == {"inserted": 1, "updated": 1}
+    assert warehouse.upsert_fact_table(spark, path, new) == {"inserted": 0, "updated": 2}
+    assert values() == [("2024-01-05", 1, 10), ("2024-01-06", 1, 20), ("2024-01-07", 2, 21), ("2024-02-01", 1, 12)]
+
+
+def test_of_two_loads_at_once_the_later_one_fails(spark, tmp_path):
+    first, second = (StoredTable(spark, str(tmp_path / "table")) for _ in range(2))
+    first.commit(first.write(spark.range(3)))
+    with pytest.raises(Exception, match="already exists"):
+        second.commit(second.write(spark.range(5)))
+    assert StoredTable(spark, str(tmp_path / "table")).read(spark.range(1).schema).count() == 3
+
+
+def test_states_keep_their_ids(spark):
+    existing = spark.createDataFrame([(7, "North", "NR", False), (9, "Gone", "ER", False)], schemas.DIM_STATE)
+    seed = spark.createDataFrame([(3, "West", "WR", False), (1, "North", "NER", True), (2, "South", "SR", True)],
+                                 "seed_pos long, state_name string, region_code string, is_ut boolean")
+    assert {tuple(r) for r in warehouse.build_dim_state(seed, existing).collect()} == {
+        (7, "North", "NER", True), (9, "Gone", "ER", False), (10, "South", "SR", True), (11, "West", "WR", False)}
