@@ -82,7 +82,8 @@ def train(samples: DataFrame) -> list[float]:
     """Weights of letter pairs from ``samples`` (text, is_random): log-likelihood ratios of the two models.
 
     The result has one weight for each pair of letters. A class without
-    samples has a uniform model. Null rows are passed over.
+    samples has a uniform model. Null rows are passed over. Ordinary identifiers
+    also stand for their like in capitals and with - or / instead of _.
     """
     pairs = samples.filter("text is not null and is_random is not null and length(text) > 1").select(
         "is_random", F.explode(F.transform(F.sequence(F.lit(1), F.length("text") - 1),
@@ -90,8 +91,11 @@ def train(samples: DataFrame) -> list[float]:
     pairs = pairs.select("is_random", (F.ascii(F.substring("pair", 1, 1)) - FIRST_LETTER).alias("first"),
                          (F.ascii(F.substring("pair", 2, 1)) - FIRST_LETTER).alias("second"))
     known = F.col("first").between(0, LETTERS - 1) & F.col("second").between(0, LETTERS - 1)
-    counts = {(r[0], r[1], r[2]): r[3] for r in  # at most 2 x 80 x 80 rows
-              pairs.filter(known).groupBy("is_random", "first", "second").count().collect()}
+    counts: Counter[tuple[bool, int, int]] = Counter()
+    for kind, first, second, n in pairs.filter(known).groupBy("is_random", "first", "second").count().collect():  # 2 x 80 x 80 at most
+        pair = chr(first + FIRST_LETTER) + chr(second + FIRST_LETTER)
+        for alike in {pair} if kind else {form.replace("_", sign) for form in (pair, pair.upper()) for sign in "_-/"}:
+            counts[kind, ord(alike[0]) - FIRST_LETTER, ord(alike[1]) - FIRST_LETTER] += n
     before: Counter[tuple[bool, int]] = Counter()
     after: Counter[tuple[bool, int]] = Counter()
     for (kind, first, second), n in counts.items():
@@ -103,7 +107,7 @@ def train(samples: DataFrame) -> list[float]:
     def chance(kind: bool, first: int, second: int) -> float:
         """How often ``second`` follows ``first``; what a letter's few sightings leave open, all letters tell."""
         overall = (after[kind, second] + 1) / (every[kind] + symbols)
-        return (counts.get((kind, first, second), 0) + symbols * overall) / (before[kind, first] + symbols)
+        return (counts[kind, first, second] + symbols * overall) / (before[kind, first] + symbols)
 
     return [round(math.log(chance(True, a, b) / chance(False, a, b)), 3) for a in range(LETTERS) for b in range(LETTERS)]
 
@@ -143,15 +147,20 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
     """Training strings from all documents; ``train`` needs only counts of their letter pairs.
 
     Values that the patterns match are the random strings; other words of 8 or
-    more letters and signs are the identifiers.
+    more letters and signs are the identifiers, between the signs that join the
+    words of longer ones.
     """
     keys = [F.regexp_extract_all("text", F.lit(long_enough(kind)), F.lit(1)) for kind in PATTERNS]
     keys = F.filter(F.concat(*keys), lambda k: F.length(k) >= 16)
     words = F.regexp_extract_all(F.regexp_replace("text", "|".join(p for p, _ in PATTERNS.values() if "0-9a-f" not in p)
                                                   + "|[0-9a-f]{16,}", " "), F.lit("([A-Za-z0-9+/_=-]{8,})"), F.lit(1))
-    labelled = [F.transform(texts, lambda t, kind=kind: F.struct(t.alias("text"), F.lit(kind).alias("is_random")))
-                for texts, kind in ((keys, True), (words, False))]
-    return docs.filter("text is not null").select(F.inline(F.concat(*labelled)))
+
+    words = F.transform(words, lambda word: F.concat(F.lit("_"), word, F.lit("_")))
+
+    def labelled(texts: Column, is_random: bool) -> Column:
+        return F.transform(texts, lambda t: F.struct(t.alias("text"), F.lit(is_random).alias("is_random")))
+
+    return docs.filter("text is not null").select(F.inline(F.concat(labelled(keys, True), labelled(words, False))))
 
 
 def redact(scanned: DataFrame, mark: str = "[secret]") -> DataFrame:

@@ -15,7 +15,11 @@ import unicodedata
 from array import array
 from functools import lru_cache
 
-CACHED_PIECES = 500_000  # about 100 MB; a Python worker keeps at most twice as many
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+CACHED_PIECES = 150_000  # about 35 MB; a Python worker keeps at most twice as many
 CACHED_LENGTH = 48
 SPACE_IN_RUN = re.compile(r"\s ")
 SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
@@ -49,6 +53,12 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        # Each letter of a token stands for one byte; "</w>" only marks the end of a word.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token.removesuffix("</w>")) for token in vocabulary]
+        # Whether the tokens hold white space: 1 for a space, or 0.
+        self.space = int(self.token_bytes[self.tokenizer.encode(" a", add_special_tokens=False).ids].sum()) - 1
         self.cache: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -56,32 +66,76 @@ class PieceEncoder:
         return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _look_up(self, wanted: set[str]) -> None:
-        """Have the ids of all ``wanted`` pieces in the cache. What wasn't used for long is forgotten."""
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each of ``words`` with a space before it.
+
+        Many words are encoded as one text, and the ids dealt out by their bytes. Normalising may change the bytes of
+        words beyond ASCII; where borders of words and ids differ, each word is encoded for itself.
+        """
+        lines = [words[i:i + 500] for i in range(0, len(words), 500)]
+        found = []
+        for line, encoding in zip(lines, self.tokenizer.encode_batch_fast([" " + " ".join(line) for line in lines],
+                                                                          add_special_tokens=False)):
+            ids = np.array(encoding.ids, dtype="<u4")
+            edges = np.concatenate([[0], np.cumsum(self.token_bytes[ids])])
+            visible = line if self.space else [word if word.isprintable() else "".join(word.split()) for word in line]
+            ends = np.cumsum([len(word.encode()) + self.space for word in visible])
+            behind = np.searchsorted(edges, ends, side="right") - 1
+            if behind[-1] != len(ids) or (edges[behind] != ends).any():
+                found += self._ids([" " + word for word in line])
+                continue
+            data, borders = ids.tobytes(), [0, *(4 * behind).tolist()]
+            found += [data[first:end] for first, end in zip(borders, borders[1:])]
+        return found
+
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct ``pieces``, each with a space before it. What wasn't used for long is forgotten."""
         if len(self.cache) > CACHED_PIECES:
             self.older, self.cache = self.cache, {}
-        fresh = [piece for piece in wanted if piece not in self.cache]
-        self.cache.update((piece, self.older[piece]) for piece in fresh if piece in self.older)
-        fresh = [piece for piece in fresh if piece not in self.cache]
-        self.cache.update(zip(fresh, self._ids([" " + piece for piece in fresh])))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [pieces(text) for text in texts]
-        heads = self._ids([words[0] for words in cut])
-        every = set().union(*(words[1:] for words in cut))
+        ids = list(map(self.cache.get, pieces))
+        fresh = [i for i, known in enumerate(ids) if known is None]
         # A letter or digit and the punctuation after it never share a token, so words are remembered without it.
-        stems = {piece: stem for piece in every if piece not in self.cache
-                 and (stem := piece.rstrip(PUNCTUATION)) != piece and stays_alphanumeric(stem[-1:]) and "<" not in piece}
-        tails = list({piece[len(stem):] for piece, stem in stems.items()})
-        tail_ids = dict(zip(tails, self._ids(tails)))
-        self._look_up((every - stems.keys()) | set(stems.values()))
-        known = self.cache
-        known.update((piece, known[stem] + tail_ids[piece[len(stem):]]) for piece, stem in stems.items())
-        ids = [head + b"".join(map(known.__getitem__, words[1:])) for head, words in zip(heads, cut)]
-        for piece in stems.keys() | {piece for piece in every if len(piece) > CACHED_LENGTH}:
-            known.pop(piece, None)
+        stems = []
+        for i in fresh:
+            piece = pieces[i]
+            stem = piece.rstrip(PUNCTUATION)
+            stems.append(stem if len(stem) < len(piece) and stays_alphanumeric(stem[-1:]) and "<" not in piece else piece)
+        tails = {pieces[i][len(stem):] for i, stem in zip(fresh, stems)}
+        tail_ids = dict(zip(tails, self._ids(list(tails))))
+        known = {stem: self.cache.get(stem) or self.older.get(stem) for stem in stems}
+        unknown = sorted((stem for stem, found in known.items() if found is None), key=str.isascii)
+        known.update(zip(unknown, self._word_ids(unknown)))
+        self.cache.update((stem, found) for stem, found in known.items() if len(stem) <= CACHED_LENGTH)
+        for i, stem in zip(fresh, stems):
+            ids[i] = known[stem] + tail_ids[pieces[i][len(stem):]]
         return ids
 
+    def encode(self, texts: list[str]) -> list[bytes]:
+        # Texts without runs of white space are cut at each space, all at once.
+        runs = [i for i, text in enumerate(texts) if SPACE_IN_RUN.search(text)]
+        plain = sorted(set(range(len(texts))).difference(runs))
+        cut = pa.chunked_array([pc.split_pattern(pa.array([texts[i] for i in plain], pa.string()), " "),
+                                pa.array([pieces(texts[i]) for i in runs], pa.list_(pa.string()))]).combine_chunks()
+        words = cut.flatten().dictionary_encode()
+        ends = np.cumsum(pc.list_value_length(cut).to_numpy())
+        # Each text's first piece has no space before it.
+        heads = self._ids([texts[i][:len(head)] for i, head in zip(plain + runs, cut.flatten().take(ends - np.diff(ends, prepend=0)).to_pylist())])
+        found = self._encoded(words.dictionary.to_pylist())
+        codes = words.indices.to_numpy().astype(np.int64)
+        codes[ends - np.diff(ends, prepend=0)] = np.arange(len(found), len(found) + len(heads))
+        found += heads
+        # Gather each piece's ids by their places among the ids of distinct pieces.
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, sizes = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+        behind = np.cumsum(sizes)
+        places = np.arange(behind[-1] if len(behind) else 0) + np.repeat(starts - behind + sizes, sizes)
+        ids = np.frombuffer(b"".join(found), "<u4")[places].tobytes()
+        borders = [0, *(4 * behind[ends - 1]).tolist()]
+        encoded = [b""] * len(texts)
+        for i, first, last in zip(plain + runs, borders, borders[1:]):
+            encoded[i] = ids[first:last]
+        return encoded
+
 
 @lru_cache(maxsize=2)
 def piece_encoder(tokenizer_json: str) -> PieceEncoder:

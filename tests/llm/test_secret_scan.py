@@ -50,6 +50,18 @@ def test_models_tell_keys_from_identifiers(spark):
     assert sum((hits[i] == [RANDOM]) == bool(i % 2) for i in range(200)) >= 196
 
 
+def test_models_learn_from_documents(spark):
+    words = ["customer", "delivery", "handlers", "database", "quantity", "internal", "business", "shipping"]
+    texts = [" ".join(rng.choice(words) for _ in range(50)) + f" api_key = {key(40)}" for _ in range(100)]
+    samples = labelled_samples(spark.createDataFrame([(text,) for text in texts], "text string"))
+    assert {r["is_random"]: r["count"] for r in samples.groupBy("is_random").count().collect()} == {True: 100, False: 5000}
+    names = [rng.choice("_-/").join(rng.choice(words) for _ in range(4)) for _ in range(100)]
+    docs = spark.createDataFrame([(i, name.upper() if i % 2 else name) for i, name in enumerate(names)]
+                                 + [(i, key(32)) for i in range(100, 200)], "doc_id long, text string")
+    hits = {r["doc_id"]: len(r["spans"]) for r in scan(docs, train(samples)).collect()}
+    assert sum(hits[i] for i in range(100)) <= 2 and sum(hits[i] for i in range(100, 200)) >= 98
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert scan(docs, train(labelled_samples(docs))).count() == 0
