@@ -112,29 +112,35 @@ def train(docs: DataFrame) -> Model | None:
 
 
 def predict(docs: DataFrame, model: Model | None) -> DataFrame:
-    """Adds ``lang_pred`` and ``score``, the language's probability by the code lengths of the whole text.
-
-    Null texts, texts without a letter, and all texts if there is no model, are
-    "und" with score 0. Equal code lengths go to the first language by name.
-    Rows keep their columns, but for own columns of these two names.
+    """Adds ``lang_pred``, ``score`` and ``bits``.
+
+    ``score`` is the language's probability by the code lengths of the whole
+    text, ``bits`` the shortest code's bits for each byte, which are few for
+    text like the learned one and up to 8 for random bytes. Null texts, texts
+    without a letter, and all texts if there is no model, are "und" with score 0
+    and null bits. Equal code lengths go to the first language by name. Rows
+    keep their columns, but for own columns of these names.
     """
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "bits")]
     if model is None:
-        return docs.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, bits double")
     def best(texts: pd.Series) -> pd.DataFrame:
         own, found = shared.value, []
         texts = texts.tolist()
         for first, last in in_slices(texts, 1_000_000):
-            bits = own.code_lengths([t.encode() for t in texts[first:last]])
+            data = [t.encode() for t in texts[first:last]]
+            bits = own.code_lengths(data)
             odds = np.exp2(bits.min(axis=1, keepdims=True) - bits)
             found.append(pd.DataFrame({"lang_pred": np.array(own.languages, dtype=object)[bits.argmin(axis=1)],
-                                       "score": odds.max(axis=1) / odds.sum(axis=1)}))
-        return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"lang_pred": [], "score": []})
+                                       "score": odds.max(axis=1) / odds.sum(axis=1),
+                                       "bits": bits.min(axis=1) / np.maximum(list(map(len, data)), 1)}))
+        return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"lang_pred": [], "score": [], "bits": []})
 
     spoken = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     rated = docs.select(*kept, spoken.alias("_spoken"), best(F.coalesce("text", F.lit(""))).alias("_best"))
     return rated.select(*kept, F.when(F.col("_spoken"), F.col("_best.lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
-                        F.when(F.col("_spoken"), F.col("_best.score")).otherwise(0.0).alias("score"))
+                        F.when(F.col("_spoken"), F.col("_best.score")).otherwise(0.0).alias("score"),
+                        F.when(F.col("_spoken"), F.col("_best.bits")).alias("bits"))

@@ -31,7 +31,7 @@ SLICE_CHARACTERS = 300_000  # of the texts that are cut into sections at once; t
 TASK_BYTES = 50_000
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = scrambled(np.arange(1, 257, dtype=np.uint64))
-CROWD = 2000  # differing sections of one group, beyond which their strings are spread over the cluster
+CROWD = 1_000_000  # bytes of one group's differing sections, beyond which their strings are spread over the cluster
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -134,19 +134,24 @@ def long_common_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np
     """
     n = len(text)
     symbols, front = np.unique(text[order - 1], return_inverse=True)
-    before = np.zeros((len(symbols), n + 1), dtype=np.int32)  # of each symbol, in the transform up to here
-    before[front, np.arange(1, n + 1)] = 1
-    np.cumsum(before, axis=1, out=before)
-    before[1:] += np.cumsum(before[:-1, -1:], axis=0, dtype=np.int32)  # now places among the sorted suffixes
-    before = np.ascontiguousarray(before.T)  # a row for each place in the transform
-    into = before[np.arange(n), front]  # where an interval of one suffix leads
+    # How often each symbol stands in the transform before a place: the counts at each 256th place, and those since then.
+    blocks, at = n // 256 + 1, np.arange(n)
+    since = np.zeros((blocks * 256, len(symbols)), dtype=np.uint8)
+    inside = at[(at + 1) % 256 > 0]
+    since[inside + 1, front[inside]] = 1
+    steps = since.reshape(blocks, 256, -1)
+    np.cumsum(steps, axis=1, dtype=np.uint8, out=steps)
+    counts = np.bincount(at // 256 * len(symbols) + front, minlength=blocks * len(symbols)).reshape(blocks, -1)
+    until = np.cumsum(counts, axis=0) - counts
+    until += np.cumsum(counts.sum(axis=0)) - counts.sum(axis=0)  # now places among the sorted suffixes
+    into = until[at // 256, front] + since[at, front]  # where an interval of one suffix leads
     undivided = np.ones(n + 1, dtype=bool)
     undivided[[0, n]] = False
     low, high = np.array([0]), np.array([n])
     for _ in range(length):
         wide = high - low > 1
         one = into[low[~wide]]
-        a, b = before[low[wide]], before[high[wide]]
+        a, b = (until[place // 256] + since[place] for place in (low[wide], high[wide]))
         low, high = np.concatenate([a[b > a], one]), np.concatenate([b[b > a], one + 1])
         new = undivided[high]
         # The last interval has nothing after it, but leads on to others.
@@ -188,8 +193,9 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
     place = F.struct("doc_id", "start", "n")
     contents = saved(whole.groupBy("group", "content").agg(F.min(place).alias("at"), F.max(place).alias("again"),
                                                              F.any_value("inner").alias("inner")), "sections")
-    differing = contents.groupBy("group").agg(F.count("*").alias("crowd"), F.max("inner").alias("within"))
-    differing = differing.filter("crowd > 1 or within").drop("within")
+    differing = contents.groupBy("group").agg(F.count("*").alias("sections"), F.max("inner").alias("within"),
+                                              F.sum(F.col("at.n") + length - 1).alias("crowd"))
+    differing = differing.filter("sections > 1 or within").select("group", "crowd")
     mixed = saved(contents.join(differing, "group").select("group", "content", "crowd", "at.*"), "mixed-sections")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
