@@ -15,10 +15,20 @@ from powerpanel.llm.storage import saved
 from powerpanel.sources.tables import read_table
 
 
+# Prose takes 2 to 4 bits for each byte in its own language, and random letters and digits about 6.
+MOST_BITS = 5.0
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language that the labelled ones teach: those without a letter, null texts among them."""
+    """Drop documents in none of the languages that the labelled ones teach, and name the language of the others.
+
+    These are texts without a letter, null ones among them, and texts that cost over MOST_BITS for each byte in every
+    language, such as encoded files. If no document is labelled, all texts with a letter stay.
+    """
     rated = language_id.predict(docs, language_id.train(docs))
-    return rated.filter(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+    known = rated.filter(F.col("text").rlike(r"\p{L}") & (F.col("bits").isNull() | (F.col("bits") <= MOST_BITS)))
+    found = F.when(F.col("lang_pred") != language_id.UNDETERMINED, F.col("lang_pred"))
+    return known.withColumn("lang", F.coalesce("lang", found)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
