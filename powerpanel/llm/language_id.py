@@ -93,6 +93,7 @@ class Model:
             for part in (table.sum((0, 1)), table.sum(0), table):
                 chances = with_escapes(part, chances)
             self.bits[:, i] = -np.log2(chances).ravel()
+        self.bits[len(seen)::self.size] += np.log2(max(256 - len(seen), 1))  # which of the bytes never seen it is
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits of each text in each language."""
