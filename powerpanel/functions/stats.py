@@ -1,10 +1,8 @@
 """Numeric routines run inside Spark tasks on one small group at a time.
 
-Spark groups and orders the rows (one series, one region's paired
-differences); these functions do the arithmetic on the arrays of one group
-with numpy: distribution functions, the Shapiro–Wilk and signed-rank tests,
-STL decomposition and a weekly seasonal ARIMA fit. Nothing here touches a
-DataFrame.
+Distribution functions and tests work on sums that Spark has aggregated. STL
+decomposition and a weekly seasonal ARIMA fit work on the days of one series.
+Nothing here touches a DataFrame.
 """
 
 from __future__ import annotations
@@ -131,36 +129,28 @@ def _poly(coef, x):
     return sum(c * x ** k for k, c in enumerate(coef))
 
 
-def shapiro_wilk(values) -> tuple[float | None, float | None]:
-    """(W, p) of the Shapiro–Wilk test for 3 <= n <= 5000; (None, None) otherwise or for constant data."""
-    x = np.sort(np.asarray(values, dtype=float))
-    n = len(x)
-    if n < 3 or n > 5000 or x[-1] - x[0] <= 1e-19 * max(1.0, abs(x[-1])):
+def shapiro_wilk(n: int, spread: float, outer: float, inner: float, quantiles: float, fit: float) -> tuple[float | None, float | None]:
+    """(W, p) of the Shapiro–Wilk test for 3 <= n <= 5000 values; (None, None) otherwise or for constant data.
+
+    ``spread`` is the sum of squared deviations from the mean, ``outer`` the
+    largest less the smallest value and ``inner`` the same of the second ones.
+    With the normal quantile m of each value's place, ``quantiles`` is the sum
+    of m * m and ``fit`` that of m * value.
+    """
+    if n < 3 or n > 5000 or not spread or outer <= 0:
         return None, None
-    half = n // 2
     if n == 3:
-        a_half = np.array([math.sqrt(0.5)])
+        numerator = math.sqrt(0.5) * outer
     else:
-        m = np.array([norm_ppf((i - 0.375) / (n + 0.25)) for i in range(1, half + 1)])
-        summ2 = 2.0 * float(np.sum(m * m))
-        ssumm2 = math.sqrt(summ2)
-        rsn = 1.0 / math.sqrt(n)
-        a1 = _poly(SW_C1, rsn) - m[0] / ssumm2
-        a_half = -m / 1.0
-        if n > 5:
-            a2 = -m[1] / ssumm2 + _poly(SW_C2, rsn)
-            fac = math.sqrt((summ2 - 2 * m[0] ** 2 - 2 * m[1] ** 2) / (1 - 2 * a1 ** 2 - 2 * a2 ** 2))
-            a_half = -m / fac
-            a_half[0], a_half[1] = a1, a2
-        else:
-            fac = math.sqrt((summ2 - 2 * m[0] ** 2) / (1 - 2 * a1 ** 2))
-            a_half = -m / fac
-            a_half[0] = a1
-    coef = np.zeros(n)
-    coef[:half] = -a_half
-    coef[n - half:] = a_half[::-1]
-    xc = x - x.mean()
-    w = float(np.dot(coef, x) ** 2 / np.dot(xc, xc))
+        size, rsn = math.sqrt(quantiles), 1.0 / math.sqrt(n)
+        # The values at both ends have weights of their own; the rest share what is left by their quantiles.
+        ends = [(norm_ppf((n - k - 0.375) / (n + 0.25)), coef, gap)
+                for k, coef, gap in ((0, SW_C1, outer), (1, SW_C2, inner))][:2 if n > 5 else 1]
+        weights = [_poly(coef, rsn) + m / size for m, coef, _ in ends]
+        scale = math.sqrt((quantiles - 2 * sum(m * m for m, _, _ in ends)) / (1 - 2 * sum(a * a for a in weights)))
+        numerator = (sum(a * gap for a, (_, _, gap) in zip(weights, ends))
+                     + (fit - sum(m * gap for m, _, gap in ends)) / scale)
+    w = numerator ** 2 / spread
     w = min(w, 1.0)
     if n == 3:
         p = (6.0 / math.pi) * (math.asin(math.sqrt(w)) - math.pi / 3.0)
@@ -180,34 +170,12 @@ def shapiro_wilk(values) -> tuple[float | None, float | None]:
     return w, norm_sf((y - mean) / sd)
 
 
-def paired_t(diffs) -> tuple[int, float | None, float | None]:
-    """(n, t, P(T >= t)) of the one-sided paired t-test on the differences."""
-    d = np.asarray(diffs, dtype=float)
-    n = len(d)
-    if n < 2:
-        return n, None, None
-    s = float(np.std(d, ddof=1))
-    if s == 0:
-        return n, None, None
-    t = float(d.mean() / (s / math.sqrt(n)))
-    return n, t, t_sf(t, n - 1)
-
-
-def _average_ranks(values: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    order = np.argsort(values, kind="mergesort")
-    ranks = np.empty(len(values))
-    ties = []
-    sorted_vals = values[order]
-    i = 0
-    while i < len(values):
-        j = i
-        while j + 1 < len(values) and sorted_vals[j + 1] == sorted_vals[i]:
-            j += 1
-        ranks[order[i:j + 1]] = (i + j) / 2.0 + 1.0
-        if j > i:
-            ties.append(j - i + 1)
-        i = j + 1
-    return ranks, ties
+def paired_t(n: int, mean: float, deviation: float | None) -> tuple[float | None, float | None]:
+    """(t, P(T >= t)) of the one-sided paired t-test on n differences with this mean and sample deviation."""
+    if n < 2 or not deviation:
+        return None, None
+    t = mean / (deviation / math.sqrt(n))
+    return t, t_sf(t, n - 1)
 
 
 def signed_rank_counts(n: int) -> np.ndarray:
@@ -219,57 +187,17 @@ def signed_rank_counts(n: int) -> np.ndarray:
     return counts
 
 
-def wilcoxon_greater(diffs, exact_max: int = 50) -> tuple[int, float | None, float | None]:
-    """(n, W+, P(W >= W+)) of the one-sided signed-rank test; zero differences dropped."""
-    d = np.asarray(diffs, dtype=float)
-    d = d[d != 0]
-    n = len(d)
+def signed_rank_p(n: int, w: float, ties: int, exact_max: int = 50) -> float | None:
+    """P(W >= w) of the one-sided signed-rank test on n differences other than 0.
+
+    ``w`` is the sum of the ranks of positive ones, and ``ties`` the sum of t**3 - t over each t differences of one size.
+    """
     if n == 0:
-        return 0, None, None
-    ranks, ties = _average_ranks(np.abs(d))
-    w = float(ranks[d > 0].sum())
+        return None
     if n <= exact_max and not ties:
-        counts = signed_rank_counts(n)
-        p = float(counts[int(math.ceil(w - 1e-9)):].sum() / 2.0 ** n)
-        return n, w, p
-    mean = n * (n + 1) / 4.0
-    var = n * (n + 1) * (2 * n + 1) / 24.0 - sum(t ** 3 - t for t in ties) / 48.0
-    if var <= 0:
-        return n, w, None
-    return n, w, norm_sf((w - mean) / math.sqrt(var))
-
-
-def ols_inference(x, y) -> dict:
-    """Simple regression of y on x with intercept: estimates, standard errors, t and F tests."""
-    x = np.asarray(x, dtype=float)
-    y = np.asarray(y, dtype=float)
-    n = len(x)
-    out = {"n": n}
-    keys = ["slope", "intercept", "r2", "se_slope", "se_intercept", "t_slope", "t_intercept", "p_slope",
-            "p_intercept", "f_stat", "p_f"]
-    sxx = float(np.sum((x - x.mean()) ** 2)) if n else 0.0
-    if n < 3 or sxx == 0:
-        return {**out, **{k: None for k in keys}}
-    slope = float(np.sum((x - x.mean()) * (y - y.mean())) / sxx)
-    intercept = float(y.mean() - slope * x.mean())
-    resid = y - (intercept + slope * x)
-    sse = float(np.sum(resid ** 2))
-    sst = float(np.sum((y - y.mean()) ** 2))
-    df = n - 2
-    s2 = sse / df
-    se_slope = math.sqrt(s2 / sxx)
-    se_intercept = math.sqrt(s2 * (1.0 / n + x.mean() ** 2 / sxx))
-    t_slope = slope / se_slope if se_slope > 0 else math.copysign(math.inf, slope) if slope else None
-    t_intercept = intercept / se_intercept if se_intercept > 0 else None
-
-    def two_sided(t):
-        return None if t is None else min(1.0, 2.0 * t_sf(abs(t), df))
-
-    f_stat = None if t_slope is None else t_slope ** 2
-    return {**out, "slope": slope, "intercept": intercept, "r2": (1.0 - sse / sst) if sst > 0 else None,
-            "se_slope": se_slope, "se_intercept": se_intercept, "t_slope": t_slope, "t_intercept": t_intercept,
-            "p_slope": two_sided(t_slope), "p_intercept": two_sided(t_intercept), "f_stat": f_stat,
-            "p_f": None if f_stat is None else (0.0 if math.isinf(f_stat) else f_sf(f_stat, 1, df))}
+        return float(signed_rank_counts(n)[int(math.ceil(w - 1e-9)):].sum() / 2.0 ** n)
+    variance = n * (n + 1) * (2 * n + 1) / 24.0 - ties / 48.0
+    return norm_sf((w - n * (n + 1) / 4.0) / math.sqrt(variance)) if variance > 0 else None
 
 
 # --- STL decomposition ---------------------------------------------------------

@@ -1,13 +1,14 @@
 """Fiscal-year peak ratios and the paired test of whether they rose.
 
-Ratios are one grouped aggregation of the fact. The paired differences are
-one row per state, a dimension-sized table; the tests need each group's
-differences together (sorting, ranks) and run as ``applyInPandas`` per group
-(all states, or one region), each group bounded by the number of states.
+Ratios are one grouped aggregation of the fact, and the paired differences are
+one row per state. The tests are sums over them and over their ranks; only
+these sums reach the functions that turn them into statistics and chances.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql.types import DoubleType
 
 from powerpanel.functions import stats
 from powerpanel.functions.calendar import fiscal_label_start
+from powerpanel.operators.ordering import global_position
+from powerpanel.session import materialize
 
 MIN_DAYS = 350
 ALPHA = 0.05
@@ -71,40 +74,52 @@ def normal_quantile(p: pd.Series) -> pd.Series:
 
 
 def qq_points(diffs: DataFrame) -> DataFrame:
-    """Sorted differences against normal quantiles of i / (n + 1), with the line mean + s * quantile.
-
-    The table has one row per state, so one ordered window over it is the
-    whole sort; s uses divisor n.
-    """
-    whole = Window.partitionBy()
-    i = F.row_number().over(Window.orderBy("diff", "state_name"))
-    s = (diffs.select("diff", "state_name").withColumn("i", i)
-         .withColumn("_n", F.count("*").over(whole)).withColumn("_mean", F.avg("diff").over(whole))
-         .withColumn("_sd", F.stddev_pop("diff").over(whole))
-         .filter(F.col("_n") >= 2))
-    theoretical = normal_quantile(F.col("i") / (F.col("_n") + 1))
-    s = s.withColumn("theoretical", theoretical)
-    return s.select(F.col("i").cast("int"), F.col("diff").alias("sample"), "theoretical",
-                    (F.col("_mean") + F.col("_sd") * F.col("theoretical")).alias("line")).orderBy("i")
-
-
-def _study(pdf: pd.DataFrame) -> pd.DataFrame:
-    d = pdf["diff"].astype(float).values
-    key = pdf["group_key"].iloc[0]
-    n = len(d)
-    w, sw_p = stats.shapiro_wilk(d)
-    _, t_stat, t_p = stats.paired_t(d)
-    n_nonzero, w_stat, w_p = stats.wilcoxon_greater(d)
-    normal = None if sw_p is None else bool(sw_p > NORMAL_P)
-    return pd.DataFrame([{"group_key": key, "n": n, "w": w, "sw_p": sw_p, "normal": normal, "t_stat": t_stat,
-                          "t_p": t_p, "w_stat": w_stat, "w_p": w_p, "n_nonzero": n_nonzero}])
+    """Sorted differences against normal quantiles of i / (n + 1), with the line mean + s * quantile (s with divisor n)."""
+    diffs = materialize(diffs.select("diff"), "paired-differences")
+    whole = diffs.agg(F.count("*").alias("n"), F.avg("diff").alias("mean"), F.stddev_pop("diff").alias("sd")).filter("n >= 2")
+    placed = global_position(diffs, "diff", "i").join(F.broadcast(whole))  # one row
+    placed = placed.withColumn("theoretical", normal_quantile(F.col("i") / (F.col("n") + 1)))
+    return placed.select(F.col("i").cast("int"), F.col("diff").alias("sample"), "theoretical",
+                         (F.col("mean") + F.col("sd") * F.col("theoretical")).alias("line")).orderBy("i")
+
+
+def _tests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Statistics and chances from the sums of each group, one row each."""
+    for batch in batches:
+        rows = []
+        for g in batch.itertuples():
+            w, sw_p = stats.shapiro_wilk(g.n, g.spread, g.outer, g.inner, g.quantiles, g.fit)
+            t_stat, t_p = stats.paired_t(g.n, g.mean, g.deviation)
+            rows.append((g.group_key, g.n, w, sw_p, None if sw_p is None else sw_p > NORMAL_P, t_stat, t_p,
+                         g.w_stat if g.n_nonzero else None, stats.signed_rank_p(g.n_nonzero, g.w_stat, g.ties), g.n_nonzero))
+        yield pd.DataFrame(rows, columns=["group_key", "n", "w", "sw_p", "normal", "t_stat", "t_p", "w_stat", "w_p", "n_nonzero"])
 
 
 def paired_study(diffs: DataFrame, group_col: str | None = None) -> DataFrame:
-    """Normality, t and signed-rank results per group of differences (all states when ``group_col`` is None)."""
+    """Normality, t and signed-rank results per group of differences (all states when ``group_col`` is None).
+
+    Places in the order of values and of sizes are found in parallel ranges, and all else is sums, so no task needs a
+    whole group. Only the sums of each group reach Python.
+    """
     key = F.col(group_col) if group_col else F.lit("ALL")
-    return (diffs.select(key.cast("string").alias("group_key"), "diff")
-            .groupBy("group_key").applyInPandas(_study, STUDY_SCHEMA))
+    diffs = materialize(diffs.select(F.coalesce(key.cast("string"), F.lit("")).alias("group_key"), "diff"), "paired-differences")
+    sizes = diffs.groupBy("group_key").agg(F.count("*").alias("n"))
+    placed = global_position(diffs, "diff", "i", within=("group_key",)).join(sizes, "group_key")
+    placed = placed.withColumn("m", normal_quantile((F.col("i") - 0.375) / (F.col("n") + 0.25)))
+    second = F.sum(F.when(F.col("i") == F.col("n") - 1, F.col("diff"))) - F.sum(F.when(F.col("i") == 2, F.col("diff")))
+    sums = placed.groupBy("group_key").agg(
+        F.count("*").alias("n"), F.avg("diff").alias("mean"), F.coalesce(F.stddev_samp("diff"), F.lit(0.0)).alias("deviation"),
+        (F.coalesce(F.var_pop("diff"), F.lit(0.0)) * F.count("*")).alias("spread"), (F.max("diff") - F.min("diff")).alias("outer"),
+        F.coalesce(second, F.lit(0.0)).alias("inner"), F.sum(F.col("m") * F.col("m")).alias("quantiles"),
+        F.sum(F.col("m") * F.col("diff")).alias("fit"))
+
+    sized = diffs.filter("diff != 0").withColumn("size", F.abs("diff"))
+    alike = global_position(sized, "size", "i", within=("group_key",)).groupBy("group_key", "size").agg(
+        F.avg("i").alias("rank"), F.count("*").alias("t"), F.count_if(F.col("diff") > 0).alias("up"))
+    t = F.col("t")
+    ranks = alike.groupBy("group_key").agg(F.sum("t").alias("n_nonzero"), F.sum(F.col("rank") * F.col("up")).alias("w_stat"),
+                                           F.sum(t * t * t - t).alias("ties"))
+    return sums.join(ranks, "group_key", "left").fillna(0, ["n_nonzero", "w_stat", "ties"]).mapInPandas(_tests, STUDY_SCHEMA)
 
 
 def _one_row(study: DataFrame, empty_n: DataFrame) -> DataFrame:

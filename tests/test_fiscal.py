@@ -1,4 +1,8 @@
+from functools import reduce
+from itertools import product
+
 import pytest
+from pyspark.sql import DataFrame
 
 from powerpanel.functions import stats
 from powerpanel.operators import fiscal
@@ -35,15 +39,43 @@ def test_qq_points(spark):
     assert fiscal.qq_points(_diffs(spark, [0.1])).count() == 0
 
 
+# Differences, with W and p of Shapiro and Wilk, t and its p, and W+ and its p.
+STUDIES = {
+    "three": ([1, 2, 4], 0.9642857143, 0.636886845, 2.645751311, 0.05904144816, 6, 0.125),
+    "four": ([0.1, 0.5, 0.2, 0.9], 0.9281416899, 0.5835205793, 2.365068368, 0.04947229848, 10, 0.0625),
+    "five": ([3, -1, 2, 2, 5], 0.9513880412, 0.7471007622, 2.269126742, 0.04290518922, 14, 0.03912409322),
+    "eight": ([0.12, 0.3, -0.05, 0.21, 0.18, 0.09, 0.25, 0.02], 0.9778025471, 0.951224373, 3.353490963, 0.006096190379, 34, 0.01171875),
+    "skewed": ([1.25 ** i for i in range(30)], 0.6873107584, 1.025203471e-06, 3.51919206, 0.0007246976653, 465, 9.313225746e-10),
+    "ties": ([1, 1, -2, 3, 3, 3, 0], 0.865617523, 0.169862412, 1.8, 0.06097621069, 18, 0.05541405843),
+    "one": ([0.4], None, None, None, None, 1, 0.5), "zeros": ([0.0, 0.0], None, None, None, None, None, None),
+}
+
+
+def test_studies_of_many_groups(spark):
+    diffs = reduce(DataFrame.unionByName, [_diffs(spark, values, group) for group, (values, *_) in STUDIES.items()])
+    got = {r.group_key: r for r in fiscal.paired_study(diffs, "region_code").collect()}
+    assert set(got) == set(STUDIES)
+    for group, (values, *want) in STUDIES.items():
+        r = got[group]
+        assert r.n == len(values) and r.n_nonzero == sum(v != 0 for v in values)
+        for value, expected in zip((r.w, r.sw_p, r.t_stat, r.t_p, r.w_stat, r.w_p), want):
+            assert value == (None if expected is None else pytest.approx(expected, rel=1e-6)), group
+
+
+def test_signed_ranks_equal_a_count_of_all_signs(spark):
+    values = [0.5, -1.0, 2.0, 3.0, -4.0, 6.0, 7.0, 0.0]
+    row = fiscal.wilcoxon_test(_diffs(spark, values)).first()
+    hits = sum(sum(r for r, up in zip(range(1, 8), signs) if up) >= row.w_stat for signs in product([0, 1], repeat=7))
+    assert (row.n, row.w_stat, row.p_value) == (7, 21.0, hits / 2 ** 7)
+
+
 def test_decision_and_per_region_study(spark):
     values = [0.12, 0.3, -0.05, 0.21, 0.18, 0.09, 0.25, 0.02]
     d = _diffs(spark, values).unionByName(_diffs(spark, [0.4], "SR"))
     sw = fiscal.shapiro_normality(_diffs(spark, values)).first()
-    w, p = stats.shapiro_wilk(values)
-    assert sw.n == 8 and sw.w == pytest.approx(w) and sw.p_value == pytest.approx(p)
+    assert sw.n == 8 and sw.normal
     decision = fiscal.paired_test_decision(_diffs(spark, values)).first()
-    _, t, tp = stats.paired_t(values)
-    assert decision.test_name == ("paired_t" if p > 0.05 else "wilcoxon")
+    assert decision.test_name == "paired_t"
     assert decision.reject == (decision.p_value < 0.05)
     by_region = {r.region_code: r for r in fiscal.fy_ratio_shift_test(d).collect()}
     assert by_region["NR"].n_pairs == 8 and by_region["NR"].statistic == pytest.approx(decision.statistic)

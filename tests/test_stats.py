@@ -1,5 +1,3 @@
-import math
-
 import numpy as np
 import pytest
 
@@ -16,65 +14,10 @@ def test_distribution_tails():
     assert stats.f_sf(4.0, 1, 10) == pytest.approx(2 * stats.t_sf(2.0, 10), rel=1e-9)
 
 
-def test_shapiro_wilk_small_and_normal_samples():
-    w, p = stats.shapiro_wilk([1, 2, 4])
-    assert w == pytest.approx(0.9642857142857, rel=1e-9)
-    assert p == pytest.approx(0.6368868, rel=1e-5)
-    normal = [stats.norm_ppf((i - 0.375) / 40.25) for i in range(1, 41)]
-    w, p = stats.shapiro_wilk(normal)
-    assert w > 0.99 and p > 0.9
-    w, p = stats.shapiro_wilk(np.exp(np.linspace(0, 6, 40)))
-    assert p < 0.001
-    assert stats.shapiro_wilk([1, 2]) == (None, None)
-    assert stats.shapiro_wilk([3, 3, 3, 3]) == (None, None)
-
-
-def test_shapiro_wilk_ignores_order():
-    rng = np.random.default_rng(7)
-    x = rng.normal(size=25)
-    assert stats.shapiro_wilk(x) == stats.shapiro_wilk(x[::-1])
-
-
-def _brute_signed_rank_p(n, w):
-    from itertools import combinations
-    ranks = range(1, n + 1)
-    hits = sum(1 for k in range(n + 1) for c in combinations(ranks, k) if sum(c) >= w)
-    return hits / 2 ** n
-
-
-def test_signed_rank_exact_and_normal():
-    n, w, p = stats.wilcoxon_greater([0.5, -1.0, 2.0, 3.0, -4.0, 6.0, 7.0, 0.0])
-    assert n == 7 and w == 1 + 3 + 4 + 6 + 7
-    assert p == pytest.approx(_brute_signed_rank_p(7, w))
+def test_signed_rank_counts():
     counts = stats.signed_rank_counts(31)
     assert counts[305:].sum() / 2 ** 31 == pytest.approx(0.1362, abs=5e-5)
-    n, w, p = stats.wilcoxon_greater([1, 1, -2, 3, 3, 3])
-    ranks_pos = 1.5 + 1.5 + 5 + 5 + 5
-    assert n == 6 and w == ranks_pos
-    var = 6 * 7 * 13 / 24 - ((2 ** 3 - 2) + (3 ** 3 - 3)) / 48
-    assert p == pytest.approx(stats.norm_sf((w - 6 * 7 / 4) / math.sqrt(var)))
-    assert stats.wilcoxon_greater([0.0, 0.0]) == (0, None, None)
-
-
-def test_paired_t():
-    d = [0.1, 0.3, -0.2, 0.4, 0.25]
-    n, t, p = stats.paired_t(d)
-    mean, s = np.mean(d), np.std(d, ddof=1)
-    assert n == 5 and t == pytest.approx(mean / (s / math.sqrt(5)))
-    assert p == pytest.approx(stats.t_sf(t, 4))
-    assert stats.paired_t([1.0]) == (1, None, None)
-    assert stats.paired_t([2.0, 2.0]) == (2, None, None)
-
-
-def test_ols_inference_matches_normal_equations():
-    x = np.array([24.0, 25.5, 27.0, 28.5, 30.0, 31.0])
-    y = np.array([100.0, 104.0, 109.5, 111.0, 118.0, 119.0])
-    out = stats.ols_inference(x, y)
-    slope, intercept = np.polyfit(x, y, 1)
-    assert out["slope"] == pytest.approx(slope) and out["intercept"] == pytest.approx(intercept)
-    assert out["f_stat"] == pytest.approx(out["t_slope"] ** 2)
-    assert out["p_f"] == pytest.approx(out["p_slope"])
-    assert stats.ols_inference([25, 25, 25], [1, 2, 3])["slope"] is None
+    assert stats.signed_rank_p(2, 3, 0) == 0.25 and stats.signed_rank_p(0, 0, 0) is None
 
 
 def _recursive_residuals(z, phi, sphi, theta, stheta, s):
