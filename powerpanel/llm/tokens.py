@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_PIECES = 150_000  # about 35 MB; a Python worker keeps at most twice as many
+CACHED_PIECES = 100_000  # about 25 MB; a Python worker keeps at most twice as many
 CACHED_LENGTH = 48
 SPACE_IN_RUN = re.compile(r"\s ")
 SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
@@ -143,7 +143,7 @@ def piece_encoder(tokenizer_json: str) -> PieceEncoder:
     return PieceEncoder(tokenizer_json)
 
 
-def in_slices(texts: list[str], characters: int = 4_000_000):
+def in_slices(texts: list[str], characters: int = 1_000_000):
     """(first, last) positions of slices of ``texts`` that hold about so many characters."""
     first = size = 0
     for i, text in enumerate(texts):
