@@ -238,9 +238,12 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
 
     again = contents.filter("at != again").select("group", "content", F.lit(0).cast("long").alias("first"),
                                                   F.col("at.n").alias("last"))
-    marked = saved(found.union(crowded).union(again), "repeated-strings")
-    return whole.join(marked, ["group", "content"]).groupBy("doc_id").agg(F.collect_list(F.struct(
-        (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))).alias("spans"))
+    # One row for each distinct section, so that its copies don't multiply its marks; a section has few enough.
+    marked = saved(found.union(crowded).union(again).groupBy("group", "content").agg(
+        F.collect_list(F.struct("first", "last")).alias("marks")), "repeated-strings")
+    spans = F.transform("marks", lambda mark: F.struct((F.col("start") + mark["first"]).alias("first"),
+                                                       (F.col("start") + mark["last"]).alias("last")))
+    return whole.join(marked, ["group", "content"]).groupBy("doc_id").agg(F.flatten(F.collect_list(spans)).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
