@@ -64,6 +64,16 @@ def test_every_query_gets_all_its_rows(spark, monkeypatch, n):
         assert [got[q, k] for k in range(1, 21)] == np.argsort(-scores[q])[:20].tolist()
 
 
+def test_repeated_ids_and_ties_take_no_places(spark):
+    x = rng.standard_normal((60, 8))
+    x[30:60] = x[0]  # exact copies: ties go to the smaller ids
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(40, (x[0] * 2).tolist())] * 30  # one id on many rows
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [r["vec_id"] for r in nearest.search(df, df.filter("vec_id = 0")).orderBy("rank").collect()]
+    best = {i: max(float(x[0] @ v) for j, v in [*enumerate(x), (40, 2 * x[0])] if j == i) for i in range(1, 60)}
+    assert got == sorted(best, key=lambda i: (-round(best[i], 9), i))[:20] and got[0] == 40
+
+
 def test_few_and_no_rows(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0])], "vec_id long, embedding array<double>")
     assert [(r["vec_id"], r["score"]) for r in nearest.search(few, few.filter("vec_id = 0")).orderBy("rank").collect()] == [(1, 1.0), (2, 1.0)]
