@@ -28,6 +28,7 @@ LINES = 16  # one-dimensional projections
 LEANINGS = 8  # directions that each vector goes to
 ROWS_PER_DIRECTION = 80
 BLOCK_ROWS = 1500
+VERIFIED_PAIRS = 20_000  # at a time
 
 
 def least_hits(chance: float, recall: float) -> int:
@@ -91,7 +92,11 @@ def link(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.99, seed: in
         ids, visits = both["vec_id"].to_numpy(), both["visits"].to_numpy()
         own, others = np.flatnonzero(~visits), np.flatnonzero(visits)
         near = collisions(x[own] @ lines, x[others] @ lines, window) >= enough
-        near &= (x[own] @ x[others].T >= cosine) & (ids[own][:, None] != ids[others])
+        near &= ids[own][:, None] != ids[others]
+        i, j = np.nonzero(near)
+        for low in range(0, len(i), VERIFIED_PAIRS):
+            part = slice(low, low + VERIFIED_PAIRS)
+            near[i[part], j[part]] = np.einsum("ij,ij->i", x[own[i[part]]], x[others[j[part]]]) >= cosine
         i, j = np.nonzero(near)
         roots = local_roots(ids, own[i], others[j])
         # A pair counts in the first cell that both vectors go to.
