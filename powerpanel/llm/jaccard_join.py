@@ -1,10 +1,11 @@
 """Exact join of documents whose sets of word shingles have a high Jaccard similarity.
 
-Documents with the same least shingle form a group; similar documents mostly
-do. A token-group matrix says which groups' unions hold which shingles, and a
-document looks at a group only if both hold one of their rarest shingles. A
-bitmap of the group's union then bounds the document's overlap with any member.
-Only groups that can qualify are opened, that is, compared member by member.
+Documents of about the same size with the same least shingle form a group;
+similar documents mostly do. A token-group matrix says which groups' unions hold
+which shingles, and a document looks at a group only if both hold one of their
+rarest shingles. A bitmap of the group's union, as wide as its sets are large,
+then bounds the document's overlap with any member. Only groups that can qualify
+are opened, that is, compared member by member.
 
 Two sets of similarity t must share one of their (1 - t) n + 1 first shingles in
 any order that all sets keep to. Ordering by frequency makes these rare. The
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from powerpanel.llm.groups import components, in_blocks, local_roots
@@ -29,7 +30,7 @@ from powerpanel.llm.storage import saved
 SLOTS, CHUNK = 1 << 18, 1 << 12
 BLOCK_ROWS = 2000
 MATRIX_CELLS = 30_000_000
-BITMAP_WORDS = 16  # of 64 bits
+BITS_PER_SHINGLE = 4  # at least, in a set's bitmap
 
 
 def slot_counts(docs: DataFrame, words: int) -> np.ndarray:
@@ -65,9 +66,10 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 own = shingler.shingles(text)
                 first = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
                 rare = own[np.lexsort((own, counts[own % np.uint64(SLOTS)]))[:first]].view(np.int64)
-                bitmap = np.zeros(64 * BITMAP_WORDS, dtype=bool)
+                bitmap = np.zeros(max(64, 1 << (BITS_PER_SHINGLE * len(own) - 1).bit_length()), dtype=bool)
                 bitmap[own % np.uint64(len(bitmap))] = True
-                out.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), int(own[:1].view(np.int64).sum()), rare,
+                group = (own[:1] + np.uint64(len(bitmap))).view(np.int64)  # so all bitmaps of a group are equally wide
+                out.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), int(group.sum()), rare,
                             np.packbits(bitmap).view(np.int64)))
             yield pd.concat([batch[["doc_id"]], pd.DataFrame(
                 out, columns=["n_shingles", "set_id", "group", "rare", "bitmap"], index=batch.index)], axis=1)
@@ -76,20 +78,31 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                                   "bitmap array<long>")
 
 
+def folded(bitmap: Column, words: Column) -> Column:
+    """``bitmap`` made as narrow as ``words`` of 64 bits, by laying its parts over each other."""
+    return F.aggregate(F.sequence(F.lit(0), (F.size(bitmap) / words).cast("int") - 1), F.slice(bitmap, 1, words),
+                       lambda total, k: F.zip_with(total, F.slice(bitmap, k * words + 1, words), lambda a, b: a.bitwiseOR(b)))
+
+
 def can_qualify(visits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``visits`` (rep, group) whose group may have a member similar enough, by sizes and by its union's bitmap.
 
     Each bit that only the visitor has stands for at least one shingle that no member has.
     """
-    union = [F.bit_or(F.col("bitmap")[i]) for i in range(BITMAP_WORDS)]
-    groups = sets.groupBy("group").agg(F.array(*union).alias("union"), F.min("n_shingles").alias("low"),
-                                       F.max("n_shingles").alias("high"))
     own = F.col("n_shingles")
-    missing = F.aggregate(F.zip_with("bitmap", "union", lambda a, b: F.bit_count(a.bitwiseAND(F.bitwise_not(b)))),
+    sizes = sets.groupBy("group").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    fitting = saved(visits.join(sets.select("rep", "n_shingles"), "rep").join(sizes, "group").filter(
+        (100 * own >= percent * F.col("low")) & (100 * F.col("high") >= percent * own)).select("rep", "group"), "fitting-visits")
+    words = sets.join(fitting.select("group").distinct(), "group", "left_semi").select(
+        "group", F.posexplode("bitmap").alias("place", "word")).groupBy("group", "place").agg(F.bit_or("word").alias("word"))
+    unions = words.groupBy("group").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("place", "word"))), lambda w: w["word"]).alias("union"))
+    narrow = F.least(F.size("bitmap"), F.size("union"))
+    missing = F.aggregate(F.zip_with(folded(F.col("bitmap"), narrow), folded(F.col("union"), narrow),
+                                     lambda a, b: F.bit_count(a.bitwiseAND(F.bitwise_not(b)))),
                           F.lit(0), lambda total, n: total + n)
-    return visits.join(sets.select("rep", "n_shingles", "bitmap"), "rep").join(groups, "group").filter(
-        (100 * own >= percent * F.col("low")) & (100 * F.col("high") >= percent * own)
-        & (100 * (own - missing) >= percent * own)).select("rep", "group")
+    return fitting.join(sets.select("rep", "n_shingles", "bitmap"), "rep").join(unions, "group").filter(
+        100 * (own - missing) >= percent * own).select("rep", "group")
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -144,11 +157,11 @@ def similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     copies = full.join(full.groupBy("set_id").agg(F.min("doc_id").alias("b")), "set_id").select(F.col("doc_id").alias("a"), "b")
 
     tokens = sets.select("rep", "group", F.explode("rare").alias("token"))
-    matrix = tokens.select("token", F.col("group").alias("other")).distinct()
-    visits = tokens.join(matrix, "token").filter("other != group").select("rep", F.col("other").alias("group")).distinct()
-    crowded = sets.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1").select("group")
-    visits = can_qualify(visits, sets, percent)
-    visits = saved(visits.union(sets.select("rep", "group").join(crowded, "group").select("rep", "group")), "group-visits")
+    matrix = tokens.groupBy("token", F.col("group").alias("other")).agg(F.count("*").alias("holders"))
+    # A set looks at its own group only if another member holds one of its rarest shingles.
+    visits = tokens.join(matrix, "token").filter("other != group or holders > 1").select(
+        "rep", F.col("other").alias("group")).distinct()
+    visits = saved(can_qualify(visits, sets, percent), "group-visits")
     members = sets.select("rep", "group").join(visits.select("group").distinct(), "group", "left_semi")
 
     needed = members.select("rep").union(visits.select("rep")).distinct().withColumnRenamed("rep", "doc_id")
