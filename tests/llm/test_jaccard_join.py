@@ -65,3 +65,11 @@ def test_odd_tables(spark):
     rows = jaccard_join.similar(docs).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in rows) == [(0, 0), (1, 1), (2, 1), (2, 1)]
     assert jaccard_join.similar(docs.limit(0)).count() == 0
+
+
+def test_chance_meetings_end_before_groups_are_looked_up(spark):
+    # Of 100 shingles, 90 % of the union can only be shared if the first one in common is among the first six.
+    sets = spark.createDataFrame([(1, 10, 100, [1, 2, 3, 4, 5, 6, 7, 8, 9, 99, 11]), (2, 20, 100, [21, 22, 23, 24, 25, 26, 27, 28, 29, 99, 31]),
+                                  (3, 30, 100, [4, 41, 42, 43, 44, 45, 46, 47, 48, 49, 50])],
+                                 "rep long, group long, n_shingles long, rare array<long>")
+    assert sorted(map(tuple, jaccard_join.group_visits(sets, 90).collect())) == [(1, 30), (3, 10)]
