@@ -134,11 +134,25 @@ def seasonal_profile(fact: DataFrame, dim_state: DataFrame, dim_date: DataFrame)
 
 
 def demand_spikes(fact: DataFrame, dim_state: DataFrame, sigma: float = SIGMA, frame: int = SPIKE_FRAME) -> DataFrame:
-    """Days whose peak exceeds the mean plus ``sigma`` sample deviations of the state's previous ``frame`` rows."""
-    w = Window.partitionBy("state_id").orderBy("report_date").rowsBetween(-frame, -1)
-    rows = fact.select("state_id", "report_date", "peak_demand_mw",
-                       F.avg("peak_demand_mw").over(w).alias("_mean"),
-                       F.stddev_samp("peak_demand_mw").over(w).alias("_sd"))
+    """Days whose peak exceeds the mean plus ``sigma`` sample deviations of the state's previous ``frame`` rows.
+
+    Count, sum and sum of squares of a frame are differences of running totals, which are exact decimals. So a row costs
+    the same for any ``frame``.
+    """
+    by_day = Window.partitionBy("state_id").orderBy("report_date")
+    peak = F.col("peak_demand_mw")
+    running = fact.select("state_id", "report_date", "peak_demand_mw", *[
+        F.coalesce(total.over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0)).alias(name)
+        for name, total in {"_n": F.count(peak), "_sum": F.sum(peak), "_squares": F.sum((peak * peak).cast("decimal(28,6)"))}.items()])
+    n, total, squares = [F.lag(c, 1, 0).over(by_day) - F.lag(c, frame + 1, 0).over(by_day) for c in ("_n", "_sum", "_squares")]
+    frames = running.select("state_id", "report_date", "peak_demand_mw", n.alias("_n"), total.cast("decimal(28,3)").alias("_sum"),
+                            squares.cast("decimal(38,6)").alias("_squares"))
+    count = F.col("_n").cast("decimal(10,0)")
+    mean = F.when(F.col("_n") > 0, F.col("_sum") / count).cast("decimal(22,7)")
+    # n times the sum of squares less the squared sum has no rounding, so close values lose no digits.
+    spread = (count * F.col("_squares")).cast("decimal(38,6)") - (F.col("_sum") * F.col("_sum")).cast("decimal(38,6)")
+    deviation = F.when(F.col("_n") > 1, F.sqrt(spread.cast("double") / (F.col("_n") * (F.col("_n") - 1))))
+    rows = frames.select("state_id", "report_date", "peak_demand_mw", mean.alias("_mean"), deviation.alias("_sd"))
     spikes = rows.filter(F.col("peak_demand_mw").cast("double")
                          > F.col("_mean").cast("double") + F.lit(float(sigma)) * F.col("_sd"))
     return (_with_state(spikes, dim_state)

@@ -82,6 +82,13 @@ def test_spikes_compare_with_earlier_rows_only(spark, states):
     assert values(analytics.demand_spikes(fact, states, frame=3)) == [("Ash", "2024-01-04", 14.0, 11.0, 1.0, True)]
 
 
+def test_spikes_cost_the_same_for_any_frame(spark, states):
+    fact = fact_of(spark, [(f"2024-01-0{i + 1}", 1, 0, 0, v) for i, v in enumerate([7, 7, None, 7, 7.001])])
+    spikes = analytics.demand_spikes(fact, states, frame=90)
+    assert values(spikes) == [("Ash", "2024-01-05", 7.001, 7.0, 0.0, True)]
+    assert "-90, -1)" not in spikes._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_growth_needs_adjacent_years(spark, states):
     fact = fact_of(spark, [("2020-04-01", 1, 100), ("2021-04-01", 1, 110), ("2023-04-01", 1, 500), ("2020-04-01", 2, 1),
                            ("2022-04-01", 2, 9)])
