@@ -46,11 +46,12 @@ def _nonstate_names(nonstate: DataFrame) -> DataFrame:
 def with_line_order(rows: DataFrame, source: DataFrame) -> DataFrame:
     """Adds ``_order``, which ascends by source_file and then line_no, for up to 8 million files of a trillion lines.
 
-    The files are numbered by a sort of their names alone.
+    The files are numbered by a sort of their names alone. This list goes to every task, as one file can hold most lines,
+    and a shuffle by file would put them all in one task.
     """
     files = source.select("source_file").distinct()
     files = files.withColumn("_file", F.row_number().over(Window.orderBy("source_file")).cast("long"))
-    return rows.join(files, "source_file").withColumn("_order", F.col("_file") * (1 << 40) + F.col("line_no"))
+    return rows.join(F.broadcast(files), "source_file").withColumn("_order", F.col("_file") * (1 << 40) + F.col("line_no"))
 
 
 def history_staging(lines: DataFrame, aliases: DataFrame, nonstate: DataFrame) -> DataFrame:

@@ -109,9 +109,9 @@ def national_daily(fact: DataFrame, min_reporting: int = MIN_REPORTING) -> DataF
 
 
 def complete_days(fact: DataFrame, min_reporting: int = MIN_REPORTING) -> DataFrame:
-    """``(report_date, is_complete_day)`` counted over all states; one row per fact day."""
-    return daily_reporting(fact).select("report_date", "states_reporting",
-                                        (F.col("states_reporting") >= min_reporting).alias("is_complete_day"))
+    """``(report_date, is_complete_day)`` counted over all states; one row per fact day, so joins broadcast it."""
+    return F.broadcast(daily_reporting(fact).select("report_date", "states_reporting",
+                                                    (F.col("states_reporting") >= min_reporting).alias("is_complete_day")))
 
 
 def reporting_distribution(national: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def dim_date_fields(days: DataFrame, fy_start_month: int = 4) -> DataFrame:
 def resolve_states(staging: DataFrame, dim_state: DataFrame) -> DataFrame:
     """Staging rows with ``state_id`` by exact name; NULL or unknown names are left out."""
     ids = dim_state.select(F.col("state_name").alias("state"), "state_id")
-    return staging.join(ids, "state").select("report_date", "state_id", *MEASURES)
+    return staging.join(F.broadcast(ids), "state").select("report_date", "state_id", *MEASURES)
 
 
 def check_mapped(staging: DataFrame, seed: DataFrame, strict: bool) -> None:

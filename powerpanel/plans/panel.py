@@ -4,6 +4,8 @@
 report files, the merged staging, the dimensions and the daily facts. Each
 attribute is a plan built once per ``Panel`` from the stage before it. Plans are
 lazy but for the merged staging, which is written once to shared storage.
+Spark can't tell how small the dimensions are before it has built them, so they
+are marked for broadcast; otherwise each join with one would shuffle the fact.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from powerpanel.operators import history, reports, staging, warehouse, weather
 from powerpanel.session import materialize
@@ -59,11 +62,11 @@ class Panel:
 
     @cached_property
     def dim_state(self) -> DataFrame:
-        return warehouse.build_dim_state(self.table("state_seed"))
+        return F.broadcast(warehouse.build_dim_state(self.table("state_seed")))
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return warehouse.build_dim_date(self.state_staging)
+        return F.broadcast(warehouse.build_dim_date(self.state_staging))
 
     @cached_property
     def fact(self) -> DataFrame:
