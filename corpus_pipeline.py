@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from powerpanel.llm import jaccard_join, language_id, packing, secret_scan, suffix_dedup
 from powerpanel.llm.queries import tokenizer_file
 from powerpanel.llm.storage import saved
+from powerpanel.llm.wide_rows import without
 from powerpanel.sources.tables import read_table
 
 
@@ -34,7 +35,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document by doc_id of each group that shares 80 % of its five-word shingles."""
     more = jaccard_join.similar(docs, words=5, percent=80).filter("doc_id != component_id").select("doc_id")
-    return docs.join(more, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, more, "doc_id")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
