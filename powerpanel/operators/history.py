@@ -1,11 +1,12 @@
 """History CSV lines to tidy state-day staging rows, excluded rows and an ingest profile.
 
 Each input row is one CSV line with every cell as text (``schemas.HISTORY_ROWS``).
-Parsing is a narrow projection; the only shuffle is the final one-row-per-key
-aggregation, which combines map-side so a re-sent hot state does not pile up
-in one task. Copies of a line are equal, so they need no step of their own.
-Lines are ordered by one number, so that this is a hash aggregation without a
-sort.
+Parsing is a narrow projection; the only shuffle deals the lines out by date and
+state for the final one-row-per-key aggregation. Most lines have a key of their
+own, so combining them before the shuffle would save little and fill a task's
+memory with all keys that it reads. A re-sent state spreads over its days.
+Copies of a line are equal, so they need no step of their own. Lines are ordered
+by one number, so that this is a hash aggregation without a sort.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from powerpanel.functions.text import peak_demand, strip_edges, to_measure
 from powerpanel.operators.names import apply_aliases
-from powerpanel.operators.staging import last_row_per_key
+from powerpanel.operators.staging import STATE_KEY, last_row_per_key
 
 STRICT_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
@@ -58,7 +59,7 @@ def history_staging(lines: DataFrame, aliases: DataFrame, nonstate: DataFrame) -
     """Tidy ``(report_date, state)`` rows; unparsable dates rejected, non-state entities set aside."""
     parsed = parse_lines(lines, aliases).filter(F.col("report_date").isNotNull())
     kept = parsed.join(_nonstate_names(nonstate), "state", "left_anti")
-    return last_row_per_key(with_line_order(kept, lines), ["report_date", "state"], "_order")
+    return last_row_per_key(with_line_order(kept, lines).repartition(*STATE_KEY), STATE_KEY, "_order")
 
 
 def history_excluded(lines: DataFrame, aliases: DataFrame, nonstate: DataFrame) -> DataFrame:

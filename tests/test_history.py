@@ -69,3 +69,9 @@ def test_profile_of_an_ingest(spark):
     assert {k: str(v) for k, v in row.items()} == {k: str(v) for k, v in {
         "rows": 2, "min_date": "2021-04-01", "max_date": "2021-04-03", "n_states": 2, "states": ["Beta", "Gamma"], "null_energy_met": 1,
         "null_energy_shortage": 0, "null_peak_demand": 1, "null_peak_met": 1, "excluded_rows": 1, "excluded_names": ["Bulk Buyer Ltd"]}.items()}
+
+
+def test_lines_are_dealt_out_before_they_are_combined(spark):
+    plan = history.history_staging(_lines(spark, []), _aliases(spark), spark.createDataFrame([], "entity_name string"))
+    steps = plan._jdf.queryExecution().analyzed().toString()
+    assert steps.index("max_by") < steps.index("RepartitionByExpression [report_date")
