@@ -2,11 +2,11 @@
 
 A context is one entity (a region, or a single state) with one calendar
 month. Completeness is decided per day over **all** states first, then the
-context's rows are aggregated: fact → per (entity, day) → per (entity, month).
-The trailing 30-day average maps each day to the at most two month contexts
-whose window covers it, so no range join is needed. The context grid is
-generated per entity with ``explode(sequence(...))`` over the calendar's month
-span, one row per output cell.
+context's rows are aggregated once: fact → per (entity, month), where days are
+counted as bits of a number, as an entity can have many rows a day. The trailing
+30-day average maps each row to the month contexts whose window covers it, so no
+range join is needed. The context grid is generated per entity with
+``explode(sequence(...))`` over the calendar's month span, one row per output cell.
 """
 
 from __future__ import annotations
@@ -40,35 +40,42 @@ def measure_grid(fact: DataFrame, dim_state: DataFrame, dim_date: DataFrame, ent
     Columns: the entity, ``month`` and the six measure columns of
     ``MEASURE_COLUMNS``, as doubles.
     """
-    entities = dim_state.select("state_id", entity)
-    daily = _grouped_daily(fact, entities, [entity], min_reporting).withColumn("month", F.trunc("report_date", "month"))
-    monthly = daily.groupBy(entity, "month").agg(
-        F.sum("_f1").alias("f1"), F.sum("_s").alias("s"), F.max("_p").alias("p"),
-        F.count("*").alias("n_days"))
-
     span = dim_date.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi"))
-    hi = span.select("hi")
+    gate = complete_days(fact, min_reporting).select("report_date", "is_complete_day")
+    rows = fact.join(dim_state.select("state_id", entity), "state_id").join(gate, "report_date").join(F.broadcast(span.select("hi")))
     # A day d counts for the month contexts whose window end e (the month's last
     # calendar day, or the calendar's last day) satisfies 0 <= e - d < 30: at
     # most the day's own month and the next two, as 31 January counts until 1 March.
-    cand = daily.filter(F.col("_f1").isNotNull()).select(
-        entity, "report_date", "_f1",
-        F.explode(F.transform(F.sequence(F.lit(0), F.lit(2)), lambda n: F.add_months("month", n))).alias("ctx"))
-    cand = cand.withColumn("_one", F.lit(1)).join(F.broadcast(hi.withColumn("_one", F.lit(1))), "_one")
-    end = F.least(F.last_day("ctx"), F.col("hi"))
-    lag_days = F.datediff(end, F.col("report_date"))
-    rolling = (cand.filter((lag_days >= 0) & (lag_days < ROLLING_DAYS))
-               .groupBy(entity, F.col("ctx").alias("month")).agg(F.avg("_f1").alias("rolling")))
+    rows = rows.select(
+        entity, "report_date", "hi", "peak_demand_mw",
+        *[F.when(F.col("is_complete_day"), F.col(c)).alias(c) for c in ("energy_met_mu", "energy_shortage_mu")],
+        F.explode(F.transform(F.sequence(F.lit(0), F.lit(2)), lambda n: F.add_months(F.trunc("report_date", "month"), n))).alias("month"))
+    energy, own = F.col("energy_met_mu"), F.col("month") == F.trunc("report_date", "month")
+    rows = rows.withColumn("_lag", F.datediff(F.least(F.last_day("month"), F.col("hi")), F.col("report_date")))
+    recent = F.col("_lag").between(0, ROLLING_DAYS - 1) & energy.isNotNull()
+    rows = rows.filter(own | recent).select(
+        entity, "month", F.when(own, energy).alias("_f1"), F.when(own, F.col("energy_shortage_mu")).alias("_s"),
+        F.when(own, F.col("peak_demand_mw")).alias("_p"), F.when(own, F.expr("shiftleft(1L, day(report_date))")).alias("_day"),
+        F.when(recent, energy).alias("_recent"), F.when(recent, F.expr("shiftleft(1L, _lag)")).alias("_recent_day"))
+    if entity == "state_name":  # too many groups to sum up in one task before the shuffle, and few rows in each
+        rows = rows.repartition(entity, "month")
+    monthly = rows.groupBy(entity, "month").agg(
+        F.sum("_f1").cast("decimal(38,3)").alias("f1"), F.sum("_s").cast("decimal(38,3)").alias("s"), F.max("_p").alias("p"),
+        F.bit_count(F.bit_or("_day")).alias("n_days"),
+        (F.sum("_recent").cast("decimal(28,3)") / F.bit_count(F.bit_or("_recent_day")).cast("decimal(3,0)")).alias("rolling"))
 
     months = span.select(F.explode(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"),
                                               F.expr("INTERVAL 1 MONTH"))).alias("month"))
     keys = dim_state.select(entity).distinct()
     grid = (keys.withColumn("_one", F.lit(1))
             .join(F.broadcast(months.withColumn("_one", F.lit(1))), "_one").drop("_one"))
-    prior = monthly.select(entity, F.add_months("month", 12).alias("month"), F.col("f1").alias("prior"))
-    out = (grid.join(monthly, [entity, "month"], "left").join(prior, [entity, "month"], "left")
-           .join(rolling, [entity, "month"], "left"))
-    return out.select(entity, "month", *_measures())
+    # Each month also gives its energy to the same month a year later.
+    sums = ["f1", "s", "p", "n_days", "rolling"]
+    later = monthly.select(entity, "month", *sums, F.explode(F.array(F.lit(0), F.lit(12))).alias("_later"))
+    both = later.groupBy(entity, F.add_months("month", F.col("_later")).alias("month")).agg(
+        *[F.max(F.when(F.col("_later") == 0, F.col(c))).alias(c) for c in sums],
+        F.max(F.when(F.col("_later") == 12, F.col("f1"))).alias("prior"))
+    return grid.join(both, [entity, "month"], "left").select(entity, "month", *_measures())
 
 
 def _measures() -> list[Column]:

@@ -173,3 +173,12 @@ def test_the_dashboard_table_has_names_calendar_and_temperature(spark, states):
     assert (ash.region_code, float(ash.energy_met_mu), float(ash.tmean_c), ash.is_weekend, ash.season, ash.fin_year) == (
         "NR", 10.0, 21.5, True, "Winter", "2023-2024")
     assert (ash.states_reporting_energy, ash.is_complete_day, cedar.tmean_c, cedar.energy_met_mu) == (1, True, None, None)
+
+
+def test_measures_read_the_fact_once_besides_counting_reporters(spark, states, tmp_path):
+    fact_of(spark, [("2024-02-01", 1, 1)]).write.parquet(str(tmp_path / "fact"))
+    fact = spark.read.parquet(str(tmp_path / "fact"))
+    days = spark.sql("select date'2024-02-01' as date_id")
+    for entity in ("region_code", "state_name"):
+        plan = measures.measure_grid(fact, states, days, entity, min_reporting=1)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("] parquet") == 2
