@@ -8,6 +8,8 @@ Nothing here touches a DataFrame.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 
@@ -202,49 +204,56 @@ def signed_rank_p(n: int, w: float, ties: int, exact_max: int = 50) -> float | N
 
 # --- STL decomposition ---------------------------------------------------------
 
-def _loess_at(y: np.ndarray, xs: np.ndarray, nleft: np.ndarray, width: int, span: int, degree: int,
-              rw: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Local fits of ``y`` (positions 1..n) at positions ``xs`` over windows ``[nleft, nleft + width - 1]``."""
-    n = len(y)
-    nright = nleft + width - 1
-    h = np.maximum(xs - nleft, nright - xs).astype(float)
-    if span > n:
-        h = h + (span - n) // 2
-    j = nleft[:, None] + np.arange(width)[None, :]
-    r = np.abs(j - xs[:, None]).astype(float)
-    hh = h[:, None]
+@lru_cache(maxsize=64)
+def _windows(n: int, span: int, period: int, beyond: int) -> tuple[np.ndarray, ...]:
+    """What local fits of the cycle-subseries of ``n`` values need and their values don't change.
+
+    Every point of a subseries is fitted, and ``beyond`` points before and after it. Returned for each point: its
+    position x in its subseries (from 1), the positions j in its window, where these values are, their weights by
+    distance, whether a line can be fitted, the least spread for it, and where the point's own or nearest value is.
+    """
+    points = np.arange(n + 2 * beyond * period)
+    phase, x = points % period, points // period + 1 - beyond
+    k = (n - phase + period - 1) // period
+    width = np.minimum(span, k)
+    left = np.clip(x - (span + 1) // 2 + 1, 1, np.maximum(k - span + 1, 1))
+    h = np.maximum(x - left, left + width - 1 - x) + np.where(span > k, (span - k) // 2, 0)
+    j = left[:, None] + np.arange(min(span, width.max()))
+    r, hh = np.abs(j - x[:, None]).astype(float), h[:, None].astype(float)
     with np.errstate(divide="ignore", invalid="ignore"):
         w = np.where(r <= 0.999 * hh, np.where(r <= 0.001 * hh, 1.0, (1.0 - (r / hh) ** 3) ** 3), 0.0)
+    w = np.where(j < (left + width)[:, None], w, 0.0)
+    at = np.minimum((j - 1) * period + phase[:, None], n - 1)
+    return x, j, at, w, h > 0, 0.001 * np.maximum(k - 1, 0), np.minimum((np.clip(x, 1, np.maximum(k, 1)) - 1) * period + phase, n - 1)
+
+
+def _loess(n: int, span: int, degree: int, rw: np.ndarray | None, period: int = 1, beyond: int = 0) -> Callable[[np.ndarray], np.ndarray]:
+    """The loess smooth of each cycle-subseries of ``n`` values at every point and ``beyond`` points before and after it.
+
+    It is a weighted sum of values, whose weights hold as long as the robustness weights ``rw`` do.
+    """
+    x, j, at, w, line, least, nearest = _windows(n, span, period, beyond)
     if rw is not None:
-        w = w * rw[j - 1]
+        w = w * rw[at]
     total = w.sum(axis=1)
     ok = total > 0
     w = np.where(ok[:, None], w / np.where(ok, total, 1.0)[:, None], 0.0)
     if degree > 0:
         a = (w * j).sum(axis=1)
-        c = (w * (j - a[:, None]) ** 2).sum(axis=1)
-        use = (h > 0) & (np.sqrt(c) > 0.001 * (n - 1))
-        b = np.where(use, (xs - a) / np.where(use, c, 1.0), 0.0)
-        w = w * (b[:, None] * (j - a[:, None]) + 1.0)
-    return (w * y[j - 1]).sum(axis=1), ok
+        away = j - a[:, None]
+        c = (w * away ** 2).sum(axis=1)
+        use = line & (np.sqrt(c) > least)
+        b = np.where(use, (x - a) / np.where(use, c, 1.0), 0.0)
+        w = w * (b[:, None] * away + 1.0)
 
+    def smooth(y: np.ndarray) -> np.ndarray:
+        fit = np.where(ok, (w * y[at]).sum(axis=1), y[nearest])
+        if beyond:  # where no value counts before or after the series, its first or last fit is repeated
+            fit[:period] = np.where(ok[:period], fit[:period], fit[period:2 * period])
+            fit[-period:] = np.where(ok[-period:], fit[-period:], fit[-2 * period:-period])
+        return fit
 
-def _loess(y: np.ndarray, span: int, degree: int, rw: np.ndarray | None) -> np.ndarray:
-    """Loess smooth of ``y`` evaluated at every point (a jump of one)."""
-    n = len(y)
-    if n < 2:
-        return y.copy()
-    xs = np.arange(1, n + 1)
-    if span >= n:
-        nleft = np.ones(n, dtype=int)
-        width = n
-    else:
-        half = (span + 1) // 2
-        nleft = np.clip(xs - half + 1, 1, n - span + 1)
-        nleft = np.where(xs <= half, 1, nleft)
-        width = span
-    fit, ok = _loess_at(y, xs, nleft, width, span, degree, rw)
-    return np.where(ok, fit, y)
+    return smooth
 
 
 def _moving_average(x: np.ndarray, length: int) -> np.ndarray:
@@ -252,25 +261,6 @@ def _moving_average(x: np.ndarray, length: int) -> np.ndarray:
     return (c[length:] - c[:-length]) / length
 
 
-def _cycle_smooth(y: np.ndarray, period: int, span: int, degree: int, rw: np.ndarray | None) -> np.ndarray:
-    """Smooth each cycle-subseries and extend it one cycle both ways (length n + 2 * period)."""
-    n = len(y)
-    out = np.zeros(n + 2 * period)
-    for j in range(period):
-        sub = y[j::period]
-        k = len(sub)
-        srw = None if rw is None else rw[j::period]
-        inner = _loess(sub, span, degree, srw)
-        width = min(span, k)
-        first, ok = _loess_at(sub, np.array([0]), np.array([1]), width, span, degree, srw)
-        first = first[0] if ok[0] else inner[0]
-        last, ok = _loess_at(sub, np.array([k + 1]), np.array([max(1, k - span + 1)]), width, span, degree, srw)
-        last = last[0] if ok[0] else inner[-1]
-        ext = np.concatenate([[first], inner, [last]])
-        out[j::period][:k + 2] = ext
-    return out
-
-
 def stl(y, period: int = 7, seasonal: int = 7, trend: int = 15, low_pass: int = 9, degree: int = 1,
         inner: int = 2, outer: int = 15) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Robust STL of a gap-free series: (trend, seasonal, residual).
@@ -284,13 +274,15 @@ def stl(y, period: int = 7, seasonal: int = 7, trend: int = 15, low_pass: int =
     trend_part = np.zeros(n)
     season = np.zeros(n)
     rw = None
+    smooth_low = _loess(n, low_pass, degree, None)
     for k in range(outer + 1):
+        smooth_cycle, smooth_trend = _loess(n, seasonal, degree, rw, period, beyond=1), _loess(n, trend, degree, rw)
         for _ in range(inner):
-            cycle = _cycle_smooth(y - trend_part, period, seasonal, degree, rw)
+            cycle = smooth_cycle(y - trend_part)
             low = _moving_average(_moving_average(_moving_average(cycle, period), period), 3)
-            low = _loess(low, low_pass, degree, None)
+            low = smooth_low(low)
             season = cycle[period:period + n] - low
-            trend_part = _loess(y - season, trend, degree, rw)
+            trend_part = smooth_trend(y - season)
         if k == outer:
             break
         resid = np.abs(y - trend_part - season)

@@ -54,3 +54,14 @@ def test_stl_parts_add_up_and_find_the_trend():
     assert np.allclose(trend + seasonal + resid, y)
     assert np.polyfit(days, trend, 1)[0] == pytest.approx(0.2, rel=0.02)
     assert abs(resid[100]) > 150
+
+
+def test_long_series_are_fitted_with_few_array_steps(monkeypatch):
+    days = np.arange(400)
+    y = 200 + days / 10 + 10 * np.sin(days * 2 * np.pi / 7)
+    built = []
+    own = stats._loess
+    monkeypatch.setattr(stats, "_loess", lambda *a, **b: built.append(a) or own(*a, **b))
+    trend, season, rest = stats.stl(y)
+    assert len(built) == 1 + 2 * 16  # smoothing weights once for each set of robustness weights
+    assert np.allclose(trend + season + rest, y)
