@@ -295,27 +295,27 @@ def stl(y, period: int = 7, seasonal: int = 7, trend: int = 15, low_pass: int =
 
 # --- weekly seasonal ARIMA(1,1,1)(1,0,1,7) ------------------------------------
 
-def _convolve(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """First ``n`` terms of the convolution of ``a`` and ``b`` (by FFT)."""
-    size = 1 << (2 * n - 1).bit_length()
-    return np.fft.irfft(np.fft.rfft(a, size) * np.fft.rfft(b, size), size)[:n]
+def _without_echo(u: np.ndarray, factor: float, lag: int) -> np.ndarray:
+    """The series e with e[t] + factor * e[t - lag] = u[t], zero before its start.
+
+    1 / (1 - x) is (1 + x)(1 + x**2)(1 + x**4)..., so a few sums of whole arrays do for any length.
+    """
+    e, power = u.copy(), -factor
+    while lag < len(e) and abs(power) > 1e-20:
+        e[lag:] += power * e[:-lag]
+        lag, power = 2 * lag, power * power
+    return e
 
 
 def _sarima_residuals(z: np.ndarray, phi: float, sphi: float, theta: float, stheta: float, s: int) -> np.ndarray:
     """Conditional residuals of (1 - phi B)(1 - sphi B^s) z = (1 + theta B)(1 + stheta B^s) e, zero start.
 
-    The AR side is a vector expression. The MA side is inverted exactly:
-    1 / ((1 + theta B)(1 + stheta B^s)) is the product of two geometric
-    series, applied by one convolution instead of a step-by-step recursion.
+    The AR side is a vector expression. The MA side is inverted exactly, one factor after the other.
     """
     n = len(z)
     zp = np.concatenate([np.zeros(s + 1), z])
     u = z - (phi * zp[s:s + n] + sphi * zp[1:1 + n] - phi * sphi * zp[0:n])
-    k = np.arange(n)
-    h1 = (-theta) ** k
-    h2 = np.zeros(n)
-    h2[::s] = (-stheta) ** np.arange(len(h2[::s]))
-    return _convolve(u, _convolve(h1, h2, n), n)
+    return _without_echo(_without_echo(u, theta, 1), stheta, s)
 
 
 def _nelder_mead(f, x0: np.ndarray, steps: int = 400, tol: float = 1e-10) -> np.ndarray:

@@ -65,3 +65,8 @@ def test_long_series_are_fitted_with_few_array_steps(monkeypatch):
     trend, season, rest = stats.stl(y)
     assert len(built) == 1 + 2 * 16  # smoothing weights once for each set of robustness weights
     assert np.allclose(trend + season + rest, y)
+
+
+def test_echoes_are_taken_out_exactly():
+    e = stats._without_echo(np.array([1.0, 0, 0, 0, 0, 2]), 0.5, 2)
+    assert np.allclose(e, [1, 0, -0.5, 0, 0.25, 2])
