@@ -9,8 +9,8 @@ from powerpanel.schemas import MEASURE
 
 # Unicode White_Space plus the ASCII separators U+001C..U+001F, the characters
 # a Python str.strip() removes.
-_EDGE = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
-EDGE_WHITESPACE = f"^{_EDGE}+|{_EDGE}+$"
+WHITESPACE = "".join(map(chr, [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                               0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 # A plain decimal literal: optional sign, digits with an optional point, and
 # an optional exponent. Thousands separators, dashes and NaN spellings fail.
@@ -19,7 +19,7 @@ DECIMAL_LITERAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 def strip_edges(col: Column) -> Column:
     """Remove leading and trailing white space of any kind (``trim`` keeps tabs)."""
-    return F.regexp_replace(col, EDGE_WHITESPACE, "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def to_measure(col: Column) -> Column:

@@ -133,8 +133,10 @@ def seasonal_profile(fact: DataFrame, dim_state: DataFrame, dim_date: DataFrame)
             .orderBy(F.col("summer_to_winter_ratio").desc_nulls_last(), "state_name"))
 
 
-def demand_spikes(fact: DataFrame, dim_state: DataFrame, sigma: float = SIGMA, frame: int = SPIKE_FRAME) -> DataFrame:
-    """Days whose peak exceeds the mean plus ``sigma`` sample deviations of the state's previous ``frame`` rows.
+def spike_days(fact: DataFrame, sigma: float = SIGMA, frame: int = SPIKE_FRAME) -> DataFrame:
+    """Each fact row's peak beside the mean and sample deviation of the state's previous ``frame`` rows.
+
+    It is a ``spike`` if it exceeds the mean by more than ``sigma`` deviations, and NULL if that can't be told.
 
     Count, sum and sum of squares of a frame are differences of running totals, which are exact decimals. So a row costs
     the same for any ``frame``.
@@ -153,9 +155,13 @@ def demand_spikes(fact: DataFrame, dim_state: DataFrame, sigma: float = SIGMA, f
     spread = (count * F.col("_squares")).cast("decimal(38,6)") - (F.col("_sum") * F.col("_sum")).cast("decimal(38,6)")
     deviation = F.when(F.col("_n") > 1, F.sqrt(spread.cast("double") / (F.col("_n") * (F.col("_n") - 1))))
     rows = frames.select("state_id", "report_date", "peak_demand_mw", mean.alias("_mean"), deviation.alias("_sd"))
-    spikes = rows.filter(F.col("peak_demand_mw").cast("double")
-                         > F.col("_mean").cast("double") + F.lit(float(sigma)) * F.col("_sd"))
-    return (_with_state(spikes, dim_state)
+    return rows.withColumn("spike", F.col("peak_demand_mw").cast("double")
+                           > F.col("_mean").cast("double") + F.lit(float(sigma)) * F.col("_sd"))
+
+
+def demand_spikes(fact: DataFrame, dim_state: DataFrame, sigma: float = SIGMA, frame: int = SPIKE_FRAME) -> DataFrame:
+    """Days whose peak exceeds the mean plus ``sigma`` sample deviations of the state's previous ``frame`` rows."""
+    return (_with_state(spike_days(fact, sigma, frame).filter("spike"), dim_state)
             .select("state_name", "report_date", _dbl(F.col("peak_demand_mw")).alias("peak_demand_mw"),
                     round_half_up(F.col("_mean"), 1).alias("trailing_90d_mean_mw"),
                     F.round(F.col("_sd"), 1).alias("trailing_90d_stddev_mw"), F.lit(True).alias("is_outlier"))

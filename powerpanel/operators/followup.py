@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from powerpanel.functions.numeric import ratio
-from powerpanel.operators.analytics import demand_spikes
+from powerpanel.operators.analytics import spike_days
 from powerpanel.operators.names import apply_aliases, is_rollup_label
 from powerpanel.operators.reports import data_rows
 
@@ -62,12 +62,15 @@ def data_gap_periods(fact: DataFrame, dim_state: DataFrame) -> DataFrame:
 
 
 def spike_heat_link(fact: DataFrame, weather_fact: DataFrame, dim_state: DataFrame, cooling_c: float = 24) -> DataFrame:
-    """Per state, how often demand spikes fall on days of ``cooling_c`` degrees or more, and on other days."""
-    spikes = demand_spikes(fact, dim_state).select("state_name", "report_date", F.lit(True).alias("spike"))
+    """Per state, how often demand spikes fall on days of ``cooling_c`` degrees or more, and on other days.
+
+    Spikes are only looked for in states with temperatures, as the others have no row. ``weather_fact`` is read twice.
+    """
     temps = weather_fact.filter("tmean_c is not null").select("report_date", "state_id", (F.col("tmean_c") >= cooling_c).alias("hot"))
-    days = (fact.filter("peak_demand_mw is not null").select("report_date", "state_id").join(temps, ["report_date", "state_id"])
-            .join(dim_state.select("state_id", "state_name"), "state_id").join(spikes, ["state_name", "report_date"], "left"))
-    spike = F.col("spike").isNotNull()
+    fact = fact.join(F.broadcast(temps.select("state_id").distinct()), "state_id", "left_semi")
+    days = (spike_days(fact).filter("peak_demand_mw is not null").select("report_date", "state_id", "spike")
+            .join(temps, ["report_date", "state_id"]).join(dim_state.select("state_id", "state_name"), "state_id"))
+    spike = F.coalesce("spike", F.lit(False))
     counts = days.groupBy("state_name").agg(F.count("*").alias("days"), F.count_if("hot").alias("hot_days"),
                                             F.count_if(spike).alias("spike_days"),
                                             F.count_if(spike & F.col("hot")).alias("hot_spike_days"))

@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 from powerpanel.functions.text import peak_demand, strip_edges, to_measure
 from powerpanel.operators.names import apply_aliases
 from powerpanel.operators.staging import STATE_KEY, last_row_per_key
+from powerpanel.schemas import MEASURES
 
-STRICT_DATE = r"^\d{4}-\d{2}-\d{2}$"
+STRICT_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+AFTER_ALL_LINES = (1 << 63) - 1  # an order above that of any line
 
 
 def parse_date_strict(text):
-    """``yyyy-MM-dd`` text to a date; anything else, including impossible days, is NULL."""
-    return F.when(text.rlike(STRICT_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    """``yyyy-MM-dd`` text to a date; anything else, including impossible days, is NULL.
+
+    A cast reads such text several times faster than a date pattern does.
+    """
+    return F.when(text.rlike(STRICT_DATE), text.try_cast("date"))
 
 
 def parse_lines(lines: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -55,11 +60,25 @@ def with_line_order(rows: DataFrame, source: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(files), "source_file").withColumn("_order", F.col("_file") * (1 << 40) + F.col("line_no"))
 
 
-def history_staging(lines: DataFrame, aliases: DataFrame, nonstate: DataFrame) -> DataFrame:
-    """Tidy ``(report_date, state)`` rows; unparsable dates rejected, non-state entities set aside."""
+def tidy_lines(lines: DataFrame, aliases: DataFrame, nonstate: DataFrame) -> DataFrame:
+    """Lines of states with a date, dealt out by date and state, each with its ``_order``."""
     parsed = parse_lines(lines, aliases).filter(F.col("report_date").isNotNull())
     kept = parsed.join(_nonstate_names(nonstate), "state", "left_anti")
-    return last_row_per_key(with_line_order(kept, lines).repartition(*STATE_KEY), STATE_KEY, "_order")
+    return with_line_order(kept, lines).select(*STATE_KEY, *MEASURES, "_order").repartition(*STATE_KEY)
+
+
+def history_staging(lines: DataFrame, aliases: DataFrame, nonstate: DataFrame) -> DataFrame:
+    """Tidy ``(report_date, state)`` rows; unparsable dates rejected, non-state entities set aside."""
+    return last_row_per_key(tidy_lines(lines, aliases, nonstate), STATE_KEY, "_order")
+
+
+def staging_with_reports(lines: DataFrame, aliases: DataFrame, nonstate: DataFrame, reported: DataFrame) -> DataFrame:
+    """The history's tidy rows merged with the staging rows ``reported``, which win whole.
+
+    Lines and reported rows are aggregated together, so each line is put into a hash table once and not for each feed.
+    """
+    reported = reported.select(*STATE_KEY, *MEASURES, F.lit(AFTER_ALL_LINES).alias("_order"))
+    return last_row_per_key(tidy_lines(lines, aliases, nonstate).unionByName(reported), STATE_KEY, "_order")
 
 
 def history_excluded(lines: DataFrame, aliases: DataFrame, nonstate: DataFrame) -> DataFrame:

@@ -499,4 +499,4 @@ def data_gap_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 def spike_heat_link(spark: SparkSession, folder: str) -> DataFrame:
     p = Panel(spark, folder)
-    return followup.spike_heat_link(p.fact, p.weather_fact, p.dim_state)
+    return followup.spike_heat_link(p.fact, materialize(p.weather_fact, "weather"), p.dim_state)

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerpanel.operators import history, reports, staging, warehouse, weather
+from powerpanel.operators import history, reports, warehouse, weather
 from powerpanel.session import materialize
 from powerpanel.sources.tables import read_table
 
@@ -57,7 +57,8 @@ class Panel:
     @cached_property
     def state_staging(self) -> DataFrame:
         """Both feeds merged. Dimensions, facts and calendar all start here, so the raw feeds are read once."""
-        merged = staging.merge_staging([self.history_staging, self.report_staging], staging.STATE_KEY)
+        merged = history.staging_with_reports(self.table("history_rows"), self.table("name_aliases"),
+                                              self.table("nonstate_entities"), self.report_staging)
         return materialize(merged, "state-staging")
 
     @cached_property

@@ -75,3 +75,13 @@ def test_lines_are_dealt_out_before_they_are_combined(spark):
     plan = history.history_staging(_lines(spark, []), _aliases(spark), spark.createDataFrame([], "entity_name string"))
     steps = plan._jdf.queryExecution().analyzed().toString()
     assert steps.index("max_by") < steps.index("RepartitionByExpression [report_date")
+
+
+def test_reports_replace_history_lines_whole(spark):
+    # Made-up lines: reports know one of two days and lack its energy.
+    lines = _lines(spark, [("a.csv", n, f"2021-04-0{n}", "\u3000Gamma\x1f", "10", "1", "5", "0") for n in (1, 2)])
+    reported = spark.sql("select date'2021-04-02' report_date, 'Gamma' state, cast(null as decimal(18,3)) energy_met_mu, "
+                         "0.5BD energy_shortage_mu, 7BD peak_demand_mw, 6BD peak_met_mw")
+    merged = history.staging_with_reports(lines, _aliases(spark), _nonstate(spark), reported)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("partial_max_by(energy_met_mu") == 1
+    assert {r.report_date.day: (r.energy_met_mu, r.peak_demand_mw) for r in merged.collect()} == {1: (5, 11), 2: (None, 7)}
