@@ -78,6 +78,8 @@ def _part(name: str) -> tuple[int, int]:
 def changes(table: StoredTable, key: list[str], names: list[str] | None = None) -> DataFrame:
     """The newest row of each key in the parts ``names``, or in all."""
     parts = sorted(names or table.parts, key=_part)
+    if len(parts) == 1:  # a part has each key once
+        return table.read(_staging_schema(key), parts)
     return staging.merge_staging([table.read(_staging_schema(key), [name]) for name in parts] or [table.read(_staging_schema(key))], key)
 
 

@@ -40,3 +40,12 @@ def test_changes_are_merged_in_parts_of_like_size(spark, tmp_path, monkeypatch):
     assert sorted(StoredTable(spark, path).parts) == ["-1_0", "3_1", "4_0"]
     got = report_stream.read_staging(spark, str(tmp_path)).orderBy("report_date").collect()
     assert [(r.report_date.day, int(r.energy_met_mu)) for r in got] == [(1, 0), (2, 1), (3, 2), (4, 3), (5, 4), (6, 4)]
+
+
+def test_a_single_part_is_read_without_a_shuffle(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "staging"))
+    rows = spark.sql("select date'2024-01-01' report_date, 'Ash' state, 1BD energy_met_mu, 0BD energy_shortage_mu, 1BD peak_demand_mw, 1BD peak_met_mw")
+    rows = rows.select([rows[f.name].cast(f.dataType) for f in schemas.STATE_STAGING.fields])
+    report_stream.add_changes(table, rows, staging.STATE_KEY, report_stream.HISTORY)
+    kept = report_stream.changes(table, staging.STATE_KEY)
+    assert kept.count() == 1 and "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
