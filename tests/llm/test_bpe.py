@@ -5,6 +5,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
+from powerpanel.llm import tokens
 from powerpanel.llm.bpe import BytePairs, decode, encode
 from powerpanel.llm.tokens import PieceEncoder, read_tokenizer
 
@@ -34,6 +35,16 @@ def test_remembered_pieces_equal_the_library():
         assert np.frombuffer(ids, "<u4").tolist() == own.encode(text, add_special_tokens=False).ids, text[:30]
 
 
+def test_remembered_pieces_stay_few(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_BYTES", 2000)
+    own, encoder = Tokenizer.from_file(TOKENIZER), PieceEncoder(read_tokenizer(TOKENIZER))
+    for i in range(30):
+        lines = [f"the same\nline {i * 1000 + k}" for k in range(40)]
+        for text, ids in zip(lines, encoder.encode(lines)):
+            assert np.frombuffer(ids, "<u4").tolist() == own.encode(text, add_special_tokens=False).ids
+        assert encoder.known.nbytes + encoder.ids.nbytes < 4000
+
+
 def test_scan_and_heap_agree():
     coder = BytePairs(open(TOKENIZER, encoding="utf-8").read())
     for word in ("international", "aaaaaaaaaaaaaaaa", "xqzxqz", "therethere"):
