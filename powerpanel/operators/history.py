@@ -4,7 +4,8 @@ Each input row is one CSV line with every cell as text (``schemas.HISTORY_ROWS``
 Parsing is a narrow projection; the only shuffle deals the lines out by date and
 state for the final one-row-per-key aggregation. Most lines have a key of their
 own, so combining them before the shuffle would save little and fill a task's
-memory with all keys that it reads. A re-sent state spreads over its days.
+memory with all keys that it reads. More lines go to more tasks, whatever the
+session's shuffles use. A re-sent state spreads over its days.
 Copies of a line are equal, so they need no step of their own. Lines are ordered
 by one number, so that this is a hash aggregation without a sort.
 """
@@ -20,6 +21,7 @@ from powerpanel.operators.staging import STATE_KEY, last_row_per_key
 from powerpanel.schemas import MEASURES
 
 STRICT_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+LINES_PER_TASK = 500_000  # about 150 MB as hash tables
 AFTER_ALL_LINES = (1 << 63) - 1  # an order above that of any line
 
 
@@ -61,15 +63,22 @@ def with_line_order(rows: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def tidy_lines(lines: DataFrame, aliases: DataFrame, nonstate: DataFrame) -> DataFrame:
-    """Lines of states with a date, dealt out by date and state, each with its ``_order``."""
+    """Lines of states with a date, each with its ``_order``."""
     parsed = parse_lines(lines, aliases).filter(F.col("report_date").isNotNull())
     kept = parsed.join(_nonstate_names(nonstate), "state", "left_anti")
-    return with_line_order(kept, lines).select(*STATE_KEY, *MEASURES, "_order").repartition(*STATE_KEY)
+    return with_line_order(kept, lines).select(*STATE_KEY, *MEASURES, "_order")
+
+
+def dealt_by_key(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """``rows``, made from ``lines``, dealt out by date and state to so many tasks that none has to spill its hash table."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = lines.count() // LINES_PER_TASK + 1
+    return rows.repartition(needed, *STATE_KEY) if needed > usual else rows.repartition(*STATE_KEY)
 
 
 def history_staging(lines: DataFrame, aliases: DataFrame, nonstate: DataFrame) -> DataFrame:
     """Tidy ``(report_date, state)`` rows; unparsable dates rejected, non-state entities set aside."""
-    return last_row_per_key(tidy_lines(lines, aliases, nonstate), STATE_KEY, "_order")
+    return last_row_per_key(dealt_by_key(tidy_lines(lines, aliases, nonstate), lines), STATE_KEY, "_order")
 
 
 def staging_with_reports(lines: DataFrame, aliases: DataFrame, nonstate: DataFrame, reported: DataFrame) -> DataFrame:
@@ -78,7 +87,8 @@ def staging_with_reports(lines: DataFrame, aliases: DataFrame, nonstate: DataFra
     Lines and reported rows are aggregated together, so each line is put into a hash table once and not for each feed.
     """
     reported = reported.select(*STATE_KEY, *MEASURES, F.lit(AFTER_ALL_LINES).alias("_order"))
-    return last_row_per_key(tidy_lines(lines, aliases, nonstate).unionByName(reported), STATE_KEY, "_order")
+    both = tidy_lines(lines, aliases, nonstate).unionByName(reported)
+    return last_row_per_key(dealt_by_key(both, lines), STATE_KEY, "_order")
 
 
 def history_excluded(lines: DataFrame, aliases: DataFrame, nonstate: DataFrame) -> DataFrame:

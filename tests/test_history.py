@@ -1,5 +1,7 @@
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from powerpanel.operators import history, staging
 
 COLS = ("source_file string, line_no bigint, date_str string, state string, max_demand_met string, "
@@ -77,6 +79,17 @@ def test_lines_are_dealt_out_before_they_are_combined(spark):
     assert steps.index("max_by") < steps.index("RepartitionByExpression [report_date")
 
 
+def test_more_lines_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(history, "LINES_PER_TASK", 2)
+    lines = _lines(spark, [("a.csv", n, f"2021-04-{n % 30 + 1:02}", f"State {n}", "10", "1", "5", "0") for n in range(90)])
+    reported = spark.sql("select date'2021-04-02' report_date, 'Gamma' state, 1BD energy_met_mu, 0BD energy_shortage_mu, "
+                         "7BD peak_demand_mw, 6BD peak_met_mw")
+    for staged, rows in ((history.history_staging(lines, _aliases(spark), _nonstate(spark)), 90),
+                         (history.staging_with_reports(lines, _aliases(spark), _nonstate(spark), reported), 91)):
+        tasks = [r["count"] for r in staged.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == rows and len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_reports_replace_history_lines_whole(spark):
     # Made-up lines: reports know one of two days and lack its energy.
     lines = _lines(spark, [("a.csv", n, f"2021-04-0{n}", "\u3000Gamma\x1f", "10", "1", "5", "0") for n in (1, 2)])
